@@ -127,18 +127,6 @@ def hero_separation_degrees(hero_links: DataFrame, start: int = 3) -> DataFrame:
     return dist.select(F.col("id").alias("hero_id"), F.col("distance").cast("int").alias("distance"))
 
 
-HERO_SEPARATION_DEGREES_SQL = """
-WITH RECURSIVE e AS (SELECT DISTINCT hero_id AS s, unnest(co_heroes) AS d FROM hero_links),
-     u AS (SELECT s, d FROM e WHERE s <> d UNION SELECT d, s FROM e WHERE s <> d),
-     bfs(id, distance) USING KEY (id) AS (
-       SELECT 3::BIGINT, 0
-       UNION
-       SELECT u.d, min(b.distance) + 1 FROM bfs b JOIN u ON u.s = b.id
-       LEFT JOIN recurring.bfs seen ON seen.id = u.d WHERE seen.id IS NULL GROUP BY u.d)
-SELECT id AS hero_id, CAST(distance AS INTEGER) AS distance FROM bfs
-"""
-
-
 def hero_connected_components(hero_links: DataFrame) -> DataFrame:
     """Smallest id of each hero's connected component, over all ids."""
     labels = connected_components(all_nodes(hero_links), undirected_edges(hero_links))

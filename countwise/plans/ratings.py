@@ -245,7 +245,8 @@ def release_decade_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 RELEASE_DECADE_RATINGS_SQL = """
-WITH d AS (SELECT movie_id, CAST(floor(year(arg_max(release_date, line_no)) / 10) * 10 AS INTEGER) AS decade
+WITH d AS (SELECT movie_id,
+                  CAST(floor(year((array_agg(release_date ORDER BY line_no DESC))[1]) / 10) * 10 AS INTEGER) AS decade
            FROM movies GROUP BY movie_id)
 SELECT d.decade, count(*) AS n_ratings, avg(r.rating) AS avg_rating, count(DISTINCT r.movie_id) AS n_movies
 FROM ratings r JOIN d USING (movie_id) WHERE r.rating BETWEEN 1 AND 5 GROUP BY d.decade
@@ -357,8 +358,8 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 
 
 LATEST_RATINGS_SQL = """
-SELECT user_id, movie_id, arg_max(rating, line_no) AS rating, arg_max(rated_at, line_no) AS rated_at,
-       max(line_no) AS line_no
+SELECT user_id, movie_id, (array_agg(rating ORDER BY line_no DESC))[1] AS rating,
+       (array_agg(rated_at ORDER BY line_no DESC))[1] AS rated_at, max(line_no) AS line_no
 FROM ratings GROUP BY user_id, movie_id
 """
 

@@ -108,10 +108,14 @@ def hourly_rating_updates(ratings: DataFrame) -> DataFrame:
 
 
 def late_windowed_counts(ratings: DataFrame, lateness: str = "6 hours") -> DataFrame:
-    """Hourly counts with a lateness limit: the watermark trails the latest
-    rating time seen by ``lateness``; an hour is emitted once, when the
-    watermark passes its end, and rows for hours already closed are dropped.
-    Use with output mode ``append``."""
+    """Hourly counts with a lateness limit, for output mode ``append``.
+
+    After each micro-batch the watermark moves to the latest rating time seen
+    minus ``lateness``; an hour is emitted once, when the watermark passes its
+    end, and its state is then dropped. A row is dropped as too late when its
+    hour had already been closed by the watermark in force at the start of the
+    previous batch (Spark judges late rows against that watermark so that
+    chained stateful steps agree), so every count is final when emitted."""
     timed = ratings.where(F.col("rated_at").isNotNull()).withColumn("_t", _event_time("rated_at"))
     agg = timed.withWatermark("_t", lateness).groupBy(F.window("_t", WINDOW_HOUR)).agg(
         F.count(F.lit(1)).alias("n")
