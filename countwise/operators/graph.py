@@ -2,8 +2,9 @@
 
 Each iteration is one join plus one aggregate; the loop on the Spark driver
 only reads a scalar per round (is anything left to do?). Lineage is cut with
-``checkpoint()`` into the shared checkpoint folder every round, so a lost
-executor recomputes at most one round and plans stay small.
+``checkpoint()`` into the shared checkpoint folder (every round, or every few
+PageRank rounds), so a lost executor recomputes at most those rounds and plans
+stay small.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from countwise.operators.lookup import broadcast_if_small
 from countwise.session import checkpoint_root
 
 
+# PageRank rounds between checkpoints (other loops checkpoint every round).
+CHECKPOINT_EVERY = 5
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and drop its lineage."""
     checkpoint_root(df.sparkSession)
@@ -89,7 +94,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-7,
+    tol: float = 1e-6,
     max_iter: int = 200,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly.
@@ -109,8 +114,9 @@ def pagerank(
         "id", "rank", F.coalesce("_d", F.lit(False)).alias("_dangling")
     )
     ranks = _cut(ranks)
-    for it in range(1, max_iter + 1):
-        dangling_mass = ranks.where("_dangling").agg(F.sum("rank")).first()[0] or 0.0
+    dangling_mass = ranks.where("_dangling").agg(F.sum("rank")).first()[0] or 0.0
+    rounds, previous = 0, ranks
+    for _ in range(max_iter):
         base = (1.0 - damping) / n + damping * dangling_mass / n
         contrib = weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("c")
@@ -121,9 +127,20 @@ def pagerank(
             "_dangling",
             F.col("rank").alias("_old"),
         )
-        new = _cut(new)
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+        rounds += 1
+        # Cached between checkpoints; every few rounds the ranks are written to
+        # the checkpoint folder and the lineage is cut.
+        new = _cut(new) if rounds % CHECKPOINT_EVERY == 0 else new.persist()
+        # One small job per round: the convergence measure and the next
+        # round's dangling mass.
+        stats = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("delta"),
+            F.sum(F.when(F.col("_dangling"), F.col("rank"))).alias("dangling"),
+        ).first()
+        previous.unpersist()
+        previous = new
         ranks = new.drop("_old")
-        if delta is not None and delta < tol:
+        dangling_mass = stats["dangling"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
     return ranks.select("id", "rank")
