@@ -65,29 +65,44 @@ def bfs_distances(edges: DataFrame, start: int) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``component_id`` = smallest node id of each node's connected component.
+    """``label`` = smallest node id of each node's connected component.
 
-    Minimum-label propagation: every round each node takes the smallest label
-    among itself and its neighbours, until no label changes. Rounds grow with
-    the graph's diameter; each is a join and a partial aggregate.
+    Alternating large-star and small-star rounds (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", SoCC 2014) rewire the edges, keeping
+    every component connected and its minimum inside it, until the edges form
+    one star per component centred on its minimum. The number of rounds grows
+    with the logarithm of the component size, not with its diameter.
+
+    ``edges`` are ``(src, dst)`` pairs read as undirected; ``nodes`` are all ids
+    (``id``), including those without edges.
     """
-    labels = nodes.select(F.col("id"), F.col("id").alias("label"))
-    round_no = 0
+    # Orient every edge from the larger id to the smaller one.
+    e = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")
+    ).distinct()
+    e = _cut(e)
     while True:
-        round_no += 1
-        offers = edges.join(broadcast_if_small(labels), edges["src"] == labels["id"]).select(
-            F.col("dst").alias("id"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed"),
-        )
-        updated = _cut(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            return labels
+        # Large star: each node links its larger neighbours to the smallest id
+        # of its closed neighbourhood.
+        both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.min("b").alias("m"))
+        low = low.select("a", F.least("a", "m").alias("m"))
+        e = both.join(broadcast_if_small(low), "a").where(F.col("b") > F.col("a")).select(
+            F.col("b").alias("a"), F.col("m").alias("b")
+        ).distinct()
+        # Small star: each node links itself and its smaller neighbours to the
+        # smallest of them.
+        low = e.groupBy("a").agg(F.min("b").alias("m"))
+        with_low = e.join(broadcast_if_small(low), "a")
+        e = with_low.select(F.col("b").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b")).unionByName(
+            low.select("a", F.col("m").alias("b"))
+        ).distinct()
+        e = _cut(e)
+        # Stars: no id is both a leaf (larger end) and a centre (smaller end).
+        if e.select(F.col("b").alias("x")).join(e.select(F.col("a").alias("x")), "x", "left_semi").isEmpty():
+            break
+    centre = e.select(F.col("a").alias("id"), F.col("b").alias("label"))
+    return nodes.join(centre, "id", "left").select("id", F.coalesce(F.col("label"), F.col("id")).alias("label"))
 
 
 def pagerank(

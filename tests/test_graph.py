@@ -104,3 +104,19 @@ def test_pagerank_solves_the_linear_system(links):
     assert set(got) == set(nodes)
     rel = max(abs(got[u] - exact[index[u]]) / exact[index[u]] for u in nodes)
     assert rel < 1e-4
+
+
+def test_components_on_chains_and_isolated_ids(spark):
+    # Made-up links: a long chain in shuffled id order, a self-link, an id with
+    # an empty list and a small separate pair.
+    import random
+
+    ids = list(range(1000, 1300))
+    random.Random(5).shuffle(ids)
+    rows = [(ids[i], [ids[i + 1]]) for i in range(len(ids) - 1)]
+    rows += [(7, [7]), (8, []), (20, [21]), (21, [20, 20])]
+    df = spark.createDataFrame(rows, "hero_id bigint, co_heroes array<bigint>")
+    got = {r[0]: r[1] for r in heroes.hero_connected_components(df).collect()}
+    want = {i: 1000 for i in ids}
+    want.update({7: 7, 8: 8, 20: 20, 21: 20})
+    assert got == want
