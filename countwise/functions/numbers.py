@@ -32,7 +32,8 @@ def tenths_to_units(value: str | Column) -> Column:
 def is_valid_rating(rating: str | Column) -> Column:
     """True for a non-null rating from 1 to 5, false otherwise (never NULL)."""
     r = _col(rating)
-    return F.coalesce(r.between(MIN_VALID_RATING, MAX_VALID_RATING), F.lit(False))
+    # Written as plain comparisons so Parquet scans can use them as pushed filters.
+    return r.isNotNull() & (r >= MIN_VALID_RATING) & (r <= MAX_VALID_RATING)
 
 
 def valid_rating(rating: str | Column) -> Column:
