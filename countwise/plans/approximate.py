@@ -1,4 +1,5 @@
-"""Approximate answers for dashboards at scale: distinct counts (HyperLogLog++),
+"""Approximate answers for dashboards at scale: distinct counts (HyperLogLog
+sketches, ``hll_sketch_agg``),
 quantiles (Greenwald-Khanna via ``percentile_approx``), a reproducible sample,
 and heavy hitters from mergeable Misra-Gries summaries.
 
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from countwise.plans.text import words_of_lines
 from countwise.sources.tables import read_table
 
-# HyperLogLog++ relative standard deviations: 1% keeps per-movie counts well
-# within 5%; 0.5% keeps a vocabulary size within 2%.
-RATERS_RSD = 0.01
-VOCABULARY_RSD = 0.005
+# HyperLogLog sketch sizes (log2 of the register count). Relative standard
+# error is about 1.04 / sqrt(2**lg): 0.8% at 14 keeps per-movie counts within
+# 5%, 0.4% at 16 keeps a vocabulary size within 2%. Small sets are counted
+# exactly (the sketch keeps a list until it fills). The sketches are compact
+# binary buffers, so a task holding many groups stays small.
+RATERS_LG_K = 14
+VOCABULARY_LG_K = 16
 # percentile_approx accuracy: the rank error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 # Counters per Misra-Gries summary: a count is under-estimated by at most
@@ -30,9 +34,8 @@ HEAVY_HITTER_COUNTERS = 4_000
 
 def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
     """Estimated distinct users per movie (repeats do not raise it)."""
-    return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", RATERS_RSD).cast("double").alias("est_users")
-    )
+    sketch = F.hll_sketch_agg("user_id", RATERS_LG_K)
+    return ratings.groupBy("movie_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_users"))
 
 
 def approx_spend_quantiles(purchases: DataFrame, probabilities: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
@@ -50,7 +53,8 @@ def approx_spend_quantiles(purchases: DataFrame, probabilities: tuple[float, ...
 def approx_distinct_words(book_lines: DataFrame) -> DataFrame:
     """Estimated number of distinct words (empty word included)."""
     words = words_of_lines(book_lines)
-    return words.agg(F.approx_count_distinct("word", VOCABULARY_RSD).cast("double").alias("est_words"))
+    sketch = F.hll_sketch_agg("word", VOCABULARY_LG_K)
+    return words.agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_words"))
 
 
 def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
