@@ -47,21 +47,24 @@ def all_nodes(links: DataFrame, node: str = "hero_id", neighbors: str = "co_hero
 
 
 def bfs_distances(edges: DataFrame, start: int) -> DataFrame:
-    """Fewest edges from ``start`` to every reachable node (``start`` itself 0)."""
+    """Fewest edges from ``start`` to every reachable node (``start`` itself 0).
+
+    One round per distance: the newest frontier is joined to the edges, ids
+    already reached are removed with an anti-join, and the grown table is
+    checkpointed; the loop stops when a round adds nothing."""
     spark = edges.sparkSession
-    visited = spark.createDataFrame([(start, 0)], "id bigint, distance int")
-    frontier = visited.select("id")
-    depth = 0
+    visited = _cut(spark.createDataFrame([(start, 0)], "id bigint, distance int"))
+    reached, depth = 1, 0
     while True:
         depth += 1
+        frontier = visited.where(F.col("distance") == depth - 1).select("id")
         step = frontier.join(edges, frontier["id"] == edges["src"]).select(F.col("dst").alias("id")).distinct()
-        fresh = step.join(visited.select("id"), "id", "left_anti")
-        fresh = _cut(fresh)
-        if fresh.isEmpty():
-            break
-        visited = _cut(visited.unionByName(fresh.withColumn("distance", F.lit(depth))))
-        frontier = fresh
-    return visited
+        fresh = step.join(visited.select("id"), "id", "left_anti").withColumn("distance", F.lit(depth))
+        visited = _cut(visited.unionByName(fresh))
+        now = visited.count()
+        if now == reached:
+            return visited
+        reached = now
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

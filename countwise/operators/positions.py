@@ -65,10 +65,12 @@ def row_sequence(
     name: str = "seq",
     start: int = 1,
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    total: int | None = None,
 ) -> DataFrame:
     """Add ``name``: ``start`` + the number of rows of the same ``keys`` group with a
     smaller ``order``. ``order`` must be numeric and unique within a group;
-    with no ``keys`` this is a dense global position."""
+    with no ``keys`` this is a dense global position (``total``, the row count,
+    may be passed when the caller already knows it)."""
     keys = list(keys)
     if keys:
         sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_rows"))
@@ -76,7 +78,7 @@ def row_sequence(
         stats = hot.agg(F.count(F.lit(1)).alias("k"), F.max("_group_rows").alias("m")).first()
         n_hot, largest = stats["k"], stats["m"]
     else:
-        total = df.count()
+        total = df.count() if total is None else total
         n_hot, largest = (1, total) if total > max_group_rows else (0, total)
 
     if not n_hot:
@@ -116,11 +118,15 @@ def row_sequence(
 
 
 def global_position(
-    df: DataFrame, order: str, name: str = "pos", max_group_rows: int = DEFAULT_MAX_GROUP_ROWS
+    df: DataFrame,
+    order: str,
+    name: str = "pos",
+    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    total: int | None = None,
 ) -> DataFrame:
     """Dense 0-based position of every row by ``order`` (unique), computed without
     gathering the table into one task."""
-    return row_sequence(df, order, keys=(), name=name, start=0, max_group_rows=max_group_rows)
+    return row_sequence(df, order, keys=(), name=name, start=0, max_group_rows=max_group_rows, total=total)
 
 
 def prior_running_max(
