@@ -3,7 +3,6 @@ the shared folder where jobs cut lineage and keep streaming progress."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,7 +69,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def local_dir(path: str) -> str:
     """Strip a ``file:`` scheme so a path can be used with the local filesystem."""
     return path[5:] if path.startswith("file:") else path
-
-
-def path_exists(path: str) -> bool:
-    return os.path.exists(local_dir(path))
