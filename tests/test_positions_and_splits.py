@@ -83,9 +83,10 @@ def test_sorted_position_composite_order(spark):
     assert [r["p"] for r in got] == list(range(2, 202))
 
 
-def test_kfold_laws_on_table(spark, sf001):
+@pytest.mark.parametrize("limit", [None, 5_000])
+def test_kfold_laws_on_table(spark, sf001, limit):
     r = read_table(spark, sf001, "ratings")
-    folds = evaluation.kfold_split(r)
+    folds = evaluation.kfold_split(r, max_group_rows=limit)
     n = r.count()
     assert folds.count() == 5 * n
     tests = folds.where("split = 'test'")
@@ -97,11 +98,13 @@ def test_kfold_laws_on_table(spark, sf001):
     assert all(spans[f][1] < spans[f + 1][0] for f in range(1, 5))
 
 
-def test_holdout_matches_python(spark, sf001):
+@pytest.mark.parametrize("limit", [None, 120])
+def test_holdout_matches_python(spark, sf001, limit):
     r = read_table(spark, sf001, "ratings")
     rows = sorted(tuple(x) for x in r.select("line_no", "user_id").collect())
     for start, stop, cap in [(1, 10, 100000), (11, 20, 100000), (1, 10, 100)]:
-        got = {x[0]: x[1] for x in evaluation.holdout_split(r, start, stop, cap).select("line_no", "split").collect()}
+        split = evaluation.holdout_split(r, start, stop, cap, max_group_rows=limit)
+        got = {x[0]: x[1] for x in split.select("line_no", "split").collect()}
         seen, n_test = defaultdict(int), 0
         for line_no, user in rows:
             seen[user] += 1
