@@ -195,3 +195,20 @@ def test_most_connected_hero_missing_name(spark):
         heroes.most_connected_hero(links, names, on_missing="error").collect()
     empty = spark.createDataFrame([], "hero_id bigint, co_heroes array<bigint>")
     assert heroes.most_connected_hero(empty, names).collect() == []
+
+
+def test_line_order_across_files_and_splits(spark, scratch):
+    # Made-up text in two files, the second large enough to be read in several splits.
+    first = "".join(f"a{i}\n" for i in range(5)).encode()
+    second = "".join(f"b{i:06d}\n" for i in range(30000)).encode()
+    p1 = _file(scratch, "part-1.txt", first)
+    p2 = _file(scratch, "part-2.txt", second)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        lines = read_lines(spark, [p2, p1]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    ordered = [r["line"] for r in sorted(lines, key=lambda r: r["line_no"])]
+    assert ordered == [f"a{i}" for i in range(5)] + [f"b{i:06d}" for i in range(30000)]
+    assert sorted(r["line_no"] for r in lines) == list(range(30005))
