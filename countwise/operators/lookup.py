@@ -7,10 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension (in rows) that is shipped whole to every task. Above it the
-# join shuffles both sides, and adaptive execution splits skewed partitions.
+# Largest dimension that is shipped whole to every executor, in rows and in
+# estimated bytes (rows times the schema's default field sizes). Above either,
+# the join shuffles both sides and adaptive execution splits skewed partitions.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _cols(cols: str | Sequence[str]) -> list[str]:
@@ -37,14 +40,39 @@ def pick_per_key(
     return out.select(*_cols(keys), *[F.col(f"_picked.{v}").alias(v) for v in values])
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows, else ``dim``.
+def _value_bytes(t: T.DataType) -> int:
+    """Rough in-memory size of one value, in the spirit of Spark's size estimates
+    (strings and collections counted at a typical length)."""
+    if isinstance(t, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    if isinstance(t, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(t, (T.ShortType, T.ByteType, T.BooleanType)):
+        return 2
+    if isinstance(t, T.DecimalType):
+        return 8 if t.precision <= 18 else 16
+    if isinstance(t, T.StructType):
+        return sum(_value_bytes(f.dataType) for f in t.fields)
+    if isinstance(t, T.ArrayType):
+        return 8 * _value_bytes(t.elementType)
+    if isinstance(t, T.MapType):
+        return 8 * (_value_bytes(t.keyType) + _value_bytes(t.valueType))
+    return 32
+
+
+def broadcast_if_small(
+    dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """``broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows and their
+    estimated size is at most ``max_bytes``, else ``dim``.
 
-    The check runs ``dim`` once (bounded by the limit), so only a side of proven
-    size is ever sent whole to the executors.
+    The check counts ``dim`` (stopping past the limit), so only a side of
+    proven size is ever sent whole to the executors.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    row_bytes = max(1, sum(_value_bytes(f.dataType) for f in dim.schema.fields))
+    limit = min(max_rows, max_bytes // row_bytes)
+    n = dim.limit(limit + 1).count()
+    return F.broadcast(dim) if n <= limit else dim
 
 
 def enrich(

@@ -49,3 +49,19 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(ratings.popular_movies_job(spark, sf001))
     assert "ReadSchema: struct<movie_id:bigint>" in plan or "struct<movie_id:bigint>" in plan
+
+
+def test_broadcast_only_below_the_checked_size(spark):
+    from countwise.operators.lookup import broadcast_if_small
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = spark.range(0, 1000).withColumnRenamed("id", "k")
+        dim = spark.range(0, 50).withColumnRenamed("id", "k")
+        small = fact.join(broadcast_if_small(dim, max_rows=100), "k")
+        large = fact.join(broadcast_if_small(dim, max_rows=10), "k")
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(large)
+        assert small.count() == large.count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
