@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countwise.operators.lookup import broadcast_if_small
+from countwise.operators.lookup import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from countwise.session import checkpoint_root
 
 
@@ -133,17 +133,27 @@ def pagerank(
     )
     ranks = _cut(ranks)
     dangling_mass = ranks.where("_dangling").agg(F.sum("rank")).first()[0] or 0.0
+    # The rank table has exactly n rows, so whether it may be broadcast to the
+    # edge side is known once, without a check per round.
+    small_ranks = n <= DEFAULT_BROADCAST_ROWS and n * 24 <= DEFAULT_BROADCAST_BYTES
     rounds, previous = 0, ranks
     for _ in range(max_iter):
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        contrib = weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("w")).alias("c")
+        by_src = ranks.select(F.col("id").alias("src"), "rank")
+        by_src = F.broadcast(by_src) if small_ranks else by_src
+        # Contributions and each node's previous rank meet in one aggregation,
+        # so a round shuffles once (after partial sums per task).
+        sent = weighted.join(by_src, "src").select(
+            F.col("dst").alias("id"),
+            (F.col("rank") * F.col("w")).alias("c"),
+            F.lit(None).cast("double").alias("_old"),
+            F.lit(None).cast("boolean").alias("_dangling"),
         )
-        new = ranks.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
-            "_dangling",
-            F.col("rank").alias("_old"),
+        kept = ranks.select("id", F.lit(0.0).alias("c"), F.col("rank").alias("_old"), "_dangling")
+        new = sent.unionByName(kept).groupBy("id").agg(
+            (F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"),
+            F.max("_dangling").alias("_dangling"),
+            F.max("_old").alias("_old"),
         )
         rounds += 1
         # Cached between checkpoints; every few rounds the ranks are written to
