@@ -1,7 +1,7 @@
 """Tokenising expressions.
 
-The word split follows Java's ``String.split("\\W+")`` exactly, which is what
-the project's word counter was written against:
+The word split follows Java's ``String.split("\\W+")`` exactly, so counts agree
+with word counters built on it:
 
 * a word is a maximal run of ASCII letters, digits and underscore;
 * a line yields one leading empty word when it is empty, or when it starts with

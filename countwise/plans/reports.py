@@ -1,4 +1,4 @@
-"""Printed reports of the project's programs, as ``(line_no, line)`` tables
+"""Console-style reports of the batch jobs, as ``(line_no, line)`` tables
 (ordered) or ``line`` tables (one sentence). Each one renders the result of
 the batch job of the same name; ``countwise.sinks.writers.write_report``
 writes any of them as a text file."""

@@ -1,4 +1,4 @@
-"""Render job results as the printed report lines the project's programs emit.
+"""Render job results as console-style report lines.
 
 Formats (values as Spark casts them to text; NULL prints as ``null``):
 

@@ -114,7 +114,7 @@ def late_windowed_counts(ratings: DataFrame, lateness: str = "6 hours") -> DataF
     minus ``lateness``; an hour is emitted once, when the watermark passes its
     end, and its state is then dropped. A row is dropped as too late when its
     hour had already been closed by the watermark in force at the start of the
-    previous batch (Spark judges late rows against that watermark so that
+    previous batch (Spark tests late rows against that watermark so that
     chained stateful steps agree), so every count is final when emitted."""
     timed = ratings.where(F.col("rated_at").isNotNull()).withColumn("_t", _event_time("rated_at"))
     agg = timed.withWatermark("_t", lateness).groupBy(F.window("_t", WINDOW_HOUR)).agg(

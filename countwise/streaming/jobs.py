@@ -1,4 +1,5 @@
-"""Streaming jobs over arriving Parquet files of the project's tables.
+"""Streaming jobs over arriving Parquet files of the rating, text, purchase and
+weather tables.
 
 Each ``streaming_*`` function reads ``<source_dir>/<table>.parquet`` (a file or
 a folder that keeps receiving part files) as a stream, brings the result up to
