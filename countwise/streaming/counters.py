@@ -3,8 +3,10 @@
 Every job here is a stateful streaming aggregation in ``update`` mode: Spark
 keeps the running state in its state store under the query's checkpoint, and
 each micro-batch emits only the keys it changed. The sink writes those rows to
-``<result>/batch_id=<n>`` (overwriting that folder if the batch is replayed),
-so the current result is, per key, the row of the highest batch id. Progress,
+``<result>/updates/batch_id=<n>`` (overwriting that folder if the batch is
+replayed) and, every few batches, a merged snapshot to
+``<result>/snapshots/batch_id=<n>``; the current result is, per key, the row
+of the highest batch id over the newest snapshot and the batches after it. Progress,
 state and output are all tied to the checkpoint, so a stop and restart neither
 loses nor double-counts a row.
 """
@@ -22,25 +24,84 @@ from countwise.operators.lookup import pick_per_key
 WINDOW_HOUR = "1 hour"
 
 
-def batch_folder_writer(result_path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's updated rows to its own
-    folder; a replayed batch overwrites its folder, so writes are idempotent."""
+# Every this many micro-batches the writer also stores a full snapshot of the
+# result, so reading the current result never scans more than one snapshot
+# plus the batches written since.
+SNAPSHOT_EVERY = 20
+
+
+def _committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of ``<folder>/batch_id=<n>`` folders whose write finished."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _merged(spark: SparkSession, result_path: str, keys: Sequence[str], schema: str,
+            before: int | None = None) -> DataFrame:
+    """Per key, the latest row over the newest snapshot and the batches after
+    it (only batches and snapshots with ids below ``before``, when given)."""
+    columns = spark.createDataFrame([], schema).columns
+    values = [c for c in columns if c not in keys]
+    root = result_path.rstrip("/")
+    snaps = [i for i in _committed_batches(spark, f"{root}/snapshots") if before is None or i < before]
+    last = snaps[-1] if snaps else -1
+    parts = []
+    if snaps:
+        parts.append(spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{root}/snapshots")
+                     .where(F.col("batch_id") == last))
+    if _committed_batches(spark, f"{root}/updates"):
+        updates = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{root}/updates")
+        updates = updates.where(F.col("batch_id") > last)
+        if before is not None:
+            updates = updates.where(F.col("batch_id") < before)
+        parts.append(updates)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return pick_per_key(rows, list(keys), "batch_id", values, latest=True).select(*columns)
+
+
+def keyed_batch_writer(
+    result_path: str, keys: Sequence[str], schema: str, snapshot_every: int = SNAPSHOT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: each batch's updated rows go to
+    ``updates/batch_id=<n>``, and every ``snapshot_every`` batches the merged
+    result goes to ``snapshots/batch_id=<n>``. A replayed batch overwrites its
+    own folders with the same rows, so writes are idempotent."""
+    root = result_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{result_path.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
+        if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
+            spark = batch.sparkSession
+            if batch_id in _committed_batches(spark, f"{root}/snapshots"):
+                return  # a replay: this snapshot was already committed with the same rows
+            # Built from older snapshots and updates up to this batch only.
+            snap = _merged(spark, root, keys, schema, before=batch_id + 1)
+            snap.write.mode("overwrite").parquet(f"{root}/snapshots/batch_id={batch_id}")
 
     return write
 
 
 def run_until_caught_up(
-    updates: DataFrame, result_path: str, checkpoint_path: str, output_mode: str = "update"
+    updates: DataFrame, result_path: str, checkpoint_path: str, keys: Sequence[str], schema: str,
+    output_mode: str = "update", snapshot_every: int = SNAPSHOT_EVERY,
 ) -> None:
     """Process everything available now, in as many micro-batches as needed,
     then stop. Running it again later picks up only files that arrived since."""
     query = (
         updates.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(batch_folder_writer(result_path))
+        .foreachBatch(keyed_batch_writer(result_path, keys, schema, snapshot_every))
         .trigger(availableNow=True)
         .start()
     )
@@ -50,16 +111,9 @@ def run_until_caught_up(
 
 
 def current_result(spark: SparkSession, result_path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The current result table: per key, the row from the latest batch.
-    ``schema`` is the DDL of the result columns."""
-    columns = spark.createDataFrame([], schema).columns
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(result_path)
-    if not root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
-        return spark.createDataFrame([], schema)
-    written = spark.read.schema(f"{schema}, batch_id bigint").parquet(result_path)
-    values = [c for c in columns if c not in keys]
-    return pick_per_key(written, list(keys), "batch_id", values, latest=True).select(*columns)
+    """The current result table: per key, the row of the latest batch that
+    changed it. ``schema`` is the DDL of the result columns."""
+    return _merged(spark, result_path, keys, schema)
 
 
 # --- the running aggregations ------------------------------------------------

@@ -18,17 +18,19 @@ from countwise.streaming import counters
 
 
 def _run(spark: SparkSession, updates: DataFrame, work_dir: str, keys: list[str], schema: str,
-         output_mode: str = "update") -> DataFrame:
+         output_mode: str = "update", snapshot_every: int = counters.SNAPSHOT_EVERY) -> DataFrame:
     result, checkpoint = f"{work_dir}/result", f"{work_dir}/checkpoint"
-    counters.run_until_caught_up(updates, result, checkpoint, output_mode)
+    counters.run_until_caught_up(updates, result, checkpoint, keys, schema, output_mode, snapshot_every)
     return counters.current_result(spark, result, keys, schema)
 
 
 def streaming_ratings_histogram(spark: SparkSession, source_dir: str, work_dir: str,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None,
+                                snapshot_every: int = counters.SNAPSHOT_EVERY) -> DataFrame:
     """Rows per rating value (NULL included), kept up to date."""
     stream = stream_table(spark, source_dir, "ratings", max_files_per_trigger)
-    return _run(spark, counters.rating_histogram_updates(stream), work_dir, ["rating"], "rating int, n bigint")
+    return _run(spark, counters.rating_histogram_updates(stream), work_dir, ["rating"], "rating int, n bigint",
+                snapshot_every=snapshot_every)
 
 
 def streaming_popular_movies(spark: SparkSession, source_dir: str, work_dir: str,

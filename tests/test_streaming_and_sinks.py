@@ -54,6 +54,15 @@ def test_streaming_counters_resume_without_double_counting(spark, sf001, scratch
     assert _as_set(final) == _as_set(ratings.ratings_histogram(r))
 
 
+def test_snapshots_keep_the_result(spark, sf001, scratch):
+    r = read_table(spark, sf001, "ratings")
+    source, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    _arrive(r, source, "ratings", 7, range(1, 8))
+    got = jobs.streaming_ratings_histogram(spark, source, work, max_files_per_trigger=1, snapshot_every=3)
+    assert _as_set(got) == _as_set(ratings.ratings_histogram(r))
+    assert sorted(os.listdir(os.path.join(work, "result", "snapshots"))) == ["batch_id=2", "batch_id=5"]
+
+
 def test_streaming_jobs_equal_batch_jobs(spark, sf001, scratch):
     cases = [
         ("ratings", jobs.streaming_popular_movies, lambda d: ratings.popular_movies(d)),
