@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from countwise.functions.dates import strict_yyyymmdd
 from countwise.operators.lookup import broadcast_if_small
+from countwise.session import checkpoint_root
+from countwise.sinks.writers import write_quarantine
 from countwise.sources.tables import read_table
 
 WEATHER_ELEMENTS = ("TMAX", "TMIN", "TAVG", "PRCP", "SNOW", "SNWD")
@@ -50,10 +52,11 @@ def mark_repeats(df: DataFrame, cols: Sequence[str], order: str, eligible: Colum
     return joined.withColumn(name, F.coalesce(flag, F.lit(False))).drop(*[f"_k_{c}" for c in cols], "_first")
 
 
-def ratings_validation(ratings: DataFrame, movies: DataFrame, viewers: DataFrame) -> DataFrame:
-    """Quarantined ratings as ``(line_no, reason)``; reasons in rule order:
+def ratings_marked(ratings: DataFrame, movies: DataFrame, viewers: DataFrame) -> DataFrame:
+    """Every rating with ``reason``: the first rule it breaks, in the order
     null_rating, rating_out_of_range, null_time, unknown_movie, unknown_user,
-    repeated (an earlier line has the same user, movie, rating and time)."""
+    repeated (an earlier line has the same user, movie, rating and time); NULL
+    for a clean row."""
     known_movies = movies.select("movie_id").distinct().withColumn("_movie_known", F.lit(True))
     known_users = viewers.select("user_id").distinct().withColumn("_user_known", F.lit(True))
     r = (
@@ -70,7 +73,13 @@ def ratings_validation(ratings: DataFrame, movies: DataFrame, viewers: DataFrame
     r = r.withColumn("_early", _first_rule(early))
     r = mark_repeats(r, ["user_id", "movie_id", "rating", "rated_at"], "line_no", F.lit(True))
     reason = F.coalesce(F.col("_early"), F.when(F.col("_repeat"), F.lit("repeated")))
-    return r.select("line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return r.select(*ratings.columns, reason.alias("reason"))
+
+
+def ratings_validation(ratings: DataFrame, movies: DataFrame, viewers: DataFrame) -> DataFrame:
+    """Quarantined ratings as ``(line_no, reason)``."""
+    marked = ratings_marked(ratings, movies, viewers)
+    return marked.where(F.col("reason").isNotNull()).select("line_no", "reason")
 
 
 RATINGS_VALIDATION_SQL = """
@@ -90,10 +99,10 @@ FROM r WHERE reason IS NOT NULL
 """
 
 
-def weather_obs_validation(weather: DataFrame) -> DataFrame:
-    """Quarantined observations with all eight columns and ``reason``: bad_date,
-    unknown_element, null_value, repeated (of k equal rows passing the earlier
-    rules, k-1 are quarantined)."""
+def weather_obs_marked(weather: DataFrame) -> DataFrame:
+    """Every observation with ``reason``: bad_date, unknown_element, null_value
+    or repeated (of k equal rows passing the earlier rules, k-1 are marked);
+    NULL for a clean row."""
     cols = list(weather.columns)
     w = weather.withColumn("_rid", F.monotonically_increasing_id())
     early = [
@@ -104,7 +113,12 @@ def weather_obs_validation(weather: DataFrame) -> DataFrame:
     w = w.withColumn("_early", _first_rule(early))
     w = mark_repeats(w, cols, "_rid", F.col("_early").isNull())
     reason = F.coalesce(F.col("_early"), F.when(F.col("_repeat"), F.lit("repeated")))
-    return w.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return w.select(*cols, reason.alias("reason"))
+
+
+def weather_obs_validation(weather: DataFrame) -> DataFrame:
+    """Quarantined observations with all eight columns and ``reason``."""
+    return weather_obs_marked(weather).where(F.col("reason").isNotNull())
 
 
 WEATHER_OBS_VALIDATION_SQL = """
@@ -121,16 +135,22 @@ SELECT station_id, obs_date, element, obs_value, m_flag, q_flag, s_flag, obs_tim
 """
 
 
-def purchases_validation(purchases: DataFrame) -> DataFrame:
-    """Quarantined purchases with their columns and ``reason``: null_amount,
-    negative_amount, repeated (of k equal rows passing the earlier rules, k-1)."""
+def purchases_marked(purchases: DataFrame) -> DataFrame:
+    """Every purchase with ``reason``: null_amount, negative_amount or repeated
+    (of k equal rows passing the earlier rules, k-1 are marked); NULL for a
+    clean row."""
     cols = ["customer_id", "item_id", "amount"]
     p = purchases.select(*cols).withColumn("_rid", F.monotonically_increasing_id())
     early = [("null_amount", F.col("amount").isNull()), ("negative_amount", F.col("amount") < 0)]
     p = p.withColumn("_early", _first_rule(early))
     p = mark_repeats(p, cols, "_rid", F.col("_early").isNull())
     reason = F.coalesce(F.col("_early"), F.when(F.col("_repeat"), F.lit("repeated")))
-    return p.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return p.select(*cols, reason.alias("reason"))
+
+
+def purchases_validation(purchases: DataFrame) -> DataFrame:
+    """Quarantined purchases with their columns and ``reason``."""
+    return purchases_marked(purchases).where(F.col("reason").isNotNull())
 
 
 PURCHASES_VALIDATION_SQL = """
@@ -142,9 +162,37 @@ UNION ALL SELECT customer_id, item_id, amount, 'repeated' FROM n WHERE k > 1
 """
 
 
-def clean_rows(df: DataFrame, quarantined: DataFrame, key: str) -> DataFrame:
-    """The rows of ``df`` whose ``key`` is not quarantined."""
-    return df.join(quarantined.select(key), key, "left_anti")
+def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean, quarantined)`` from a marked table: clean rows without
+    ``reason``, quarantined rows with it. Checkpoint ``marked`` first when both
+    are written, so the rules run once."""
+    clean = marked.where(F.col("reason").isNull()).drop("reason")
+    return clean, marked.where(F.col("reason").isNotNull())
+
+
+def write_checked_ratings(ratings: DataFrame, movies: DataFrame, viewers: DataFrame,
+                          clean_path: str, quarantine_path: str) -> None:
+    """Write clean ratings and quarantined ``(line_no, reason)`` rows."""
+    checkpoint_root(ratings.sparkSession)
+    marked = ratings_marked(ratings, movies, viewers).checkpoint(eager=True)
+    clean, bad = split_marked(marked)
+    write_quarantine(clean, bad.select("line_no", "reason"), clean_path, quarantine_path)
+
+
+def write_checked_weather(weather: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write clean observations (``obs_date`` as a DATE) and quarantined rows."""
+    checkpoint_root(weather.sparkSession)
+    marked = weather_obs_marked(weather).checkpoint(eager=True)
+    clean, bad = split_marked(marked)
+    write_quarantine(clean.withColumn("obs_date", strict_yyyymmdd("obs_date")), bad, clean_path, quarantine_path)
+
+
+def write_checked_purchases(purchases: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write clean purchases and quarantined rows."""
+    checkpoint_root(purchases.sparkSession)
+    marked = purchases_marked(purchases).checkpoint(eager=True)
+    clean, bad = split_marked(marked)
+    write_quarantine(clean, bad, clean_path, quarantine_path)
 
 
 def ratings_validation_job(spark, data_dir):

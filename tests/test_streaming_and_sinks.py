@@ -63,7 +63,9 @@ def test_snapshots_keep_the_result(spark, sf001, scratch):
     assert sorted(os.listdir(os.path.join(work, "result", "snapshots"))) == ["batch_id=2", "batch_id=5"]
 
 
-def test_streaming_jobs_equal_batch_jobs(spark, sf001, scratch):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streaming_jobs_equal_batch_jobs(spark, data_root, folder, scratch):
+    sf001 = os.path.join(data_root, folder)
     cases = [
         ("ratings", jobs.streaming_popular_movies, lambda d: ratings.popular_movies(d)),
         ("book_lines", jobs.streaming_word_count, lambda d: text.word_count(d)),
@@ -150,3 +152,28 @@ def test_quarantine_laws(spark, data_root, name):
     job = getattr(validation, f"{name}_job")
     q = job(spark, d)
     assert q.where("reason IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("table", ["purchases", "weather_obs", "ratings"])
+def test_quarantine_tables_split_the_input(spark, data_root, scratch, table):
+    from countwise.plans import validation
+
+    d = os.path.join(data_root, "odd")
+    df = read_table(spark, d, table)
+    clean_path, bad_path = os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine")
+    if table == "purchases":
+        validation.write_checked_purchases(df, clean_path, bad_path)
+    elif table == "weather_obs":
+        validation.write_checked_weather(df, clean_path, bad_path)
+    else:
+        validation.write_checked_ratings(df, read_table(spark, d, "movies"), read_table(spark, d, "viewers"),
+                                         clean_path, bad_path)
+    clean, bad = spark.read.parquet(clean_path), spark.read.parquet(bad_path)
+    assert clean.count() + bad.count() == df.count()
+    assert "reason" not in clean.columns and bad.where("reason IS NULL").count() == 0
+    if table == "weather_obs":
+        assert dict(clean.dtypes)["obs_date"] == "date"
+        assert clean.where("obs_date IS NULL OR obs_value IS NULL").count() == 0
+    if table == "purchases":
+        assert clean.where("amount IS NULL OR amount < 0").count() == 0
+        assert clean.groupBy(*clean.columns).count().where("count > 1").count() == 0
