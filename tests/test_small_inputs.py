@@ -6,15 +6,17 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from countwise.plans import friends, heroes, purchases, ratings, text, weather
 from countwise.sources.text_formats import (
-    parse_adjacency,
-    parse_catalogue,
     parse_delimited,
+    read_adjacency_text,
+    read_catalogue_text,
+    read_friends_text,
     read_lines,
+    read_purchases_text,
     read_ratings_text,
+    read_weather_text,
 )
 
 
@@ -26,14 +28,10 @@ def _file(folder: str, name: str, data: bytes) -> str:
 
 
 FRIENDS = b"0,Ada,30,10\r\n1,Bo,30,15\r\n2,Ada,41,7\r\n3,Cy-Lee,9,0\r\n4,Bo,41,2\r\n"
-FRIENDS_FIELDS = [("person_id", "bigint"), ("name", "string"), ("age", "int"), ("num_friends", "int")]
 
 
 def _friends(spark, scratch):
-    lines = read_lines(spark, _file(scratch, "friends.csv", FRIENDS), keep_order=False)
-    # CRLF line ends: the reader splits on LF, so drop the CR before parsing.
-    lines = lines.select(F.regexp_replace("line", "\r$", "").alias("line"))
-    return parse_delimited(lines, ",", FRIENDS_FIELDS)
+    return read_friends_text(spark, _file(scratch, "friends.csv", FRIENDS))
 
 
 def test_avg_friends_truncates(spark, scratch):
@@ -80,7 +78,7 @@ MOVIES = b"10|Old title|x\n20|Twin|x\n30|Twin|x\n10|Caf\xe9|x\n40|\njunk\n"
 
 
 def _movies(spark, scratch):
-    return parse_catalogue(read_lines(spark, _file(scratch, "u.item", MOVIES)))
+    return read_catalogue_text(spark, _file(scratch, "u.item", MOVIES))
 
 
 def test_titles_last_line_wins_and_bad_bytes_replaced(spark, scratch):
@@ -115,12 +113,10 @@ WEATHER = (
     b"ST2,18000105,PRCP,305\nST3,18001130,PRCP,305\nST3,18001201,SNOW,999\n"
     b"ST4,18000229,PRCP,9999\n"
 )
-WEATHER_FIELDS = [("station_id", "string"), ("obs_date", "string"), ("element", "string"), ("obs_value", "int")]
 
 
 def _weather(spark, scratch):
-    lines = read_lines(spark, _file(scratch, "1800.csv", WEATHER), keep_order=False)
-    return parse_delimited(lines, ",", WEATHER_FIELDS)
+    return read_weather_text(spark, _file(scratch, "1800.csv", WEATHER))
 
 
 def test_weather_extremes(spark, scratch):
@@ -143,8 +139,7 @@ def test_wettest_day_empty_input(spark):
 
 def test_customer_spend_exact(spark, scratch):
     path = _file(scratch, "orders.csv", b"1,900,0.10\n3,901,5.25\n1,902,0.20\n2,903,5.25\n")
-    lines = read_lines(spark, path, keep_order=False)
-    p = parse_delimited(lines, ",", [("customer_id", "bigint"), ("item_id", "bigint"), ("amount", "decimal(18,2)")])
+    p = read_purchases_text(spark, path)
     got = [(r[0], float(r[1])) for r in purchases.customer_spend(p).collect()]
     assert got == [(2, 5.25), (3, 5.25), (1, 0.3)]
     report = [r["line"] for r in purchases.customer_spend_report(p).collect()]
@@ -161,7 +156,7 @@ def test_word_split_follows_java(spark, scratch):
 
 
 def test_adjacency_degrees_and_names(spark, scratch):
-    adj = parse_adjacency(read_lines(spark, _file(scratch, "graph.txt", b"1 2 3 \n2 1\t3 3\n1 4\n3\n"), keep_order=False))
+    adj = read_adjacency_text(spark, _file(scratch, "graph.txt", b"1 2 3 \n2 1\t3 3\n1 4\n3\n"))
     assert sorted(tuple(r) for r in heroes.hero_degree(adj).collect()) == [(1, 3), (2, 3), (3, 0)]
     names = read_lines(spark, _file(scratch, "names.txt", b'1 "ALPHA"\n2 ""\n2\t"BETA "B" TWO"\n2 "LATER"\nno quotes\n'))
     got = [tuple(r) for r in heroes.most_connected_hero(adj, names).collect()]
