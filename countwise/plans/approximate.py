@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.plans.text import words_of_lines
@@ -98,21 +98,21 @@ def approx_top_words(book_lines: DataFrame, k: int = 100, counters: int = HEAVY_
     return merged.orderBy(F.desc("est_n"), F.asc("word")).limit(k)
 
 
-def approx_distinct_raters_per_movie_job(spark, data_dir):
+def approx_distinct_raters_per_movie_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_raters_per_movie(read_table(spark, data_dir, "ratings"))
 
 
-def approx_spend_quantiles_job(spark, data_dir):
+def approx_spend_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_spend_quantiles(read_table(spark, data_dir, "purchases"))
 
 
-def approx_distinct_words_job(spark, data_dir):
+def approx_distinct_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_words(read_table(spark, data_dir, "book_lines"))
 
 
-def sampled_ratings_histogram_job(spark, data_dir):
+def sampled_ratings_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampled_ratings_histogram(read_table(spark, data_dir, "ratings"))
 
 
-def approx_top_words_job(spark, data_dir):
+def approx_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_words(read_table(spark, data_dir, "book_lines"))

@@ -3,7 +3,7 @@ name, and ten-year age bands."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.numbers import ten_year_band, truncated_mean
@@ -65,17 +65,17 @@ FROM friends GROUP BY 1
 """
 
 
-def avg_friends_by_age_job(spark, data_dir):
+def avg_friends_by_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_friends_by_age(read_table(spark, data_dir, "friends"))
 
 
-def avg_friends_by_name_job(spark, data_dir):
+def avg_friends_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_friends_by_name(read_table(spark, data_dir, "friends"))
 
 
-def total_friends_by_name_job(spark, data_dir):
+def total_friends_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_friends_by_name(read_table(spark, data_dir, "friends"))
 
 
-def friends_age_band_summary_job(spark, data_dir):
+def friends_age_band_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return friends_age_band_summary(read_table(spark, data_dir, "friends"))

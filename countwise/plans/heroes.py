@@ -8,7 +8,7 @@ has degree 0 (so degrees are summed list sizes; nothing is exploded).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.operators.aggregates import count_by, top_k, top_one
@@ -140,45 +140,45 @@ def hero_pagerank(hero_links: DataFrame, damping: float = 0.85) -> DataFrame:
     return ranks.select(F.col("id").alias("hero_id"), "rank")
 
 
-def _links(spark, data_dir):
+def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hero_links")
 
 
-def parse_hero_names_job(spark, data_dir):
+def parse_hero_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_hero_names(read_table(spark, data_dir, "hero_names"))
 
 
-def hero_degree_job(spark, data_dir):
+def hero_degree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_degree(_links(spark, data_dir))
 
 
-def most_connected_hero_job(spark, data_dir):
+def most_connected_hero_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_connected_hero(_links(spark, data_dir), read_table(spark, data_dir, "hero_names"))
 
 
-def top_connected_heroes_job(spark, data_dir):
+def top_connected_heroes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_connected_heroes(_links(spark, data_dir), read_table(spark, data_dir, "hero_names"))
 
 
-def hero_distinct_neighbors_job(spark, data_dir):
+def hero_distinct_neighbors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_distinct_neighbors(_links(spark, data_dir))
 
 
-def hero_degree_histogram_job(spark, data_dir):
+def hero_degree_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_degree_histogram(_links(spark, data_dir))
 
 
-def hero_pair_coappearance_job(spark, data_dir):
+def hero_pair_coappearance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_pair_coappearance(_links(spark, data_dir))
 
 
-def hero_separation_degrees_job(spark, data_dir):
+def hero_separation_degrees_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_separation_degrees(_links(spark, data_dir))
 
 
-def hero_connected_components_job(spark, data_dir):
+def hero_connected_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_connected_components(_links(spark, data_dir))
 
 
-def hero_pagerank_job(spark, data_dir):
+def hero_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_pagerank(_links(spark, data_dir))

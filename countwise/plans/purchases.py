@@ -3,7 +3,7 @@ revenue per item. Money is summed as decimals, never as binary floats."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.numbers import money_text
@@ -99,17 +99,17 @@ FROM purchases GROUP BY item_id
 """
 
 
-def customer_spend_job(spark, data_dir):
+def customer_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_spend(read_table(spark, data_dir, "purchases"))
 
 
-def customer_spend_report_job(spark, data_dir):
+def customer_spend_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_spend_report(read_table(spark, data_dir, "purchases"))
 
 
-def customer_spend_rank_job(spark, data_dir):
+def customer_spend_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_spend_rank(read_table(spark, data_dir, "purchases"))
 
 
-def item_revenue_job(spark, data_dir):
+def item_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_revenue(read_table(spark, data_dir, "purchases"))

@@ -413,85 +413,85 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def ratings_histogram_job(spark, data_dir):
+def ratings_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_histogram(_t(spark, data_dir, "ratings"))
 
 
-def popular_movies_job(spark, data_dir):
+def popular_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return popular_movies(_t(spark, data_dir, "ratings"))
 
 
-def movie_title_dimension_job(spark, data_dir):
+def movie_title_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_title_dimension(_t(spark, data_dir, "movies"))
 
 
-def popular_movie_titles_job(spark, data_dir):
+def popular_movie_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return popular_movie_titles(_t(spark, data_dir, "ratings"), _t(spark, data_dir, "movies"))
 
 
-def ratings_with_titles_job(spark, data_dir):
+def ratings_with_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_with_titles(_t(spark, data_dir, "ratings"), _t(spark, data_dir, "movies"))
 
 
-def movie_rating_stats_job(spark, data_dir):
+def movie_rating_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_rating_stats(_t(spark, data_dir, "ratings"))
 
 
-def top_rated_movies_job(spark, data_dir):
+def top_rated_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_rated_movies(_t(spark, data_dir, "ratings"), _t(spark, data_dir, "movies"))
 
 
-def user_activity_summary_job(spark, data_dir):
+def user_activity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_activity_summary(_t(spark, data_dir, "ratings"))
 
 
-def rating_stats_by_occupation_job(spark, data_dir):
+def rating_stats_by_occupation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_stats_by_occupation(_t(spark, data_dir, "ratings"), _t(spark, data_dir, "viewers"))
 
 
-def rating_stats_by_age_band_gender_job(spark, data_dir):
+def rating_stats_by_age_band_gender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_stats_by_age_band_gender(_t(spark, data_dir, "ratings"), _t(spark, data_dir, "viewers"))
 
 
-def genre_popularity_job(spark, data_dir):
+def genre_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_popularity(_t(spark, data_dir, "ratings"), _t(spark, data_dir, "movies"))
 
 
-def release_decade_ratings_job(spark, data_dir):
+def release_decade_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_decade_ratings(_t(spark, data_dir, "ratings"), _t(spark, data_dir, "movies"))
 
 
-def unknown_movie_ratings_job(spark, data_dir):
+def unknown_movie_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_movie_ratings(_t(spark, data_dir, "ratings"), _t(spark, data_dir, "movies"))
 
 
-def movies_never_rated_job(spark, data_dir):
+def movies_never_rated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies_never_rated(_t(spark, data_dir, "movies"), _t(spark, data_dir, "ratings"))
 
 
-def monthly_rating_volume_job(spark, data_dir):
+def monthly_rating_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_rating_volume(_t(spark, data_dir, "ratings"))
 
 
-def movie_monthly_top10_job(spark, data_dir):
+def movie_monthly_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_monthly_top10(_t(spark, data_dir, "ratings"))
 
 
-def repeated_ratings_report_job(spark, data_dir):
+def repeated_ratings_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_ratings_report(_t(spark, data_dir, "ratings"))
 
 
-def dedupe_repeated_ratings_job(spark, data_dir):
+def dedupe_repeated_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_repeated_ratings(_t(spark, data_dir, "ratings"))
 
 
-def user_rating_sequence_job(spark, data_dir):
+def user_rating_sequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_rating_sequence(_t(spark, data_dir, "ratings"))
 
 
-def global_row_position_job(spark, data_dir):
+def global_row_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_row_position(_t(spark, data_dir, "ratings"))
 
 
-def late_rating_detection_job(spark, data_dir):
+def late_rating_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_rating_detection(_t(spark, data_dir, "ratings"))

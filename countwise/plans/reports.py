@@ -5,7 +5,7 @@ writes any of them as a text file."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.plans import friends, heroes, ratings, text, weather
@@ -69,39 +69,39 @@ def most_connected_hero_report(links: DataFrame, names: DataFrame) -> DataFrame:
     return most_connected_sentence(heroes.most_connected_hero(links, names))
 
 
-def ratings_histogram_report_job(spark, data_dir):
+def ratings_histogram_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_histogram_report(read_table(spark, data_dir, "ratings"))
 
 
-def avg_friends_by_age_report_job(spark, data_dir):
+def avg_friends_by_age_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_friends_by_age_report(read_table(spark, data_dir, "friends"))
 
 
-def avg_friends_by_name_report_job(spark, data_dir):
+def avg_friends_by_name_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_friends_by_name_report(read_table(spark, data_dir, "friends"))
 
 
-def total_friends_by_name_report_job(spark, data_dir):
+def total_friends_by_name_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_friends_by_name_report(read_table(spark, data_dir, "friends"))
 
 
-def word_count_report_job(spark, data_dir):
+def word_count_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_report(read_table(spark, data_dir, "book_lines"))
 
 
-def popular_movies_report_job(spark, data_dir):
+def popular_movies_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return popular_movies_report(read_table(spark, data_dir, "ratings"))
 
 
-def popular_movie_titles_report_job(spark, data_dir):
+def popular_movie_titles_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return popular_movie_titles_report(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
 
 
-def wettest_day_report_job(spark, data_dir):
+def wettest_day_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wettest_day_report(read_table(spark, data_dir, "weather_obs"))
 
 
-def most_connected_hero_report_job(spark, data_dir):
+def most_connected_hero_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_connected_hero_report(read_table(spark, data_dir, "hero_links"), read_table(spark, data_dir, "hero_names"))
 
 

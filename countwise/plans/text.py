@@ -9,7 +9,7 @@ aggregate, so frequent words are pre-counted inside each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.text import lower_words
@@ -99,21 +99,21 @@ SELECT word, count(*) AS doc_count, list_sort(list(doc_id)) AS docs, CAST(sum(n)
 """
 
 
-def word_count_job(spark, data_dir):
+def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count(read_table(spark, data_dir, "book_lines"))
 
 
-def word_count_per_document_job(spark, data_dir):
+def word_count_per_document_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_per_document(read_table(spark, data_dir, "book_lines"))
 
 
-def top_words_per_document_job(spark, data_dir):
+def top_words_per_document_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_words_per_document(read_table(spark, data_dir, "book_lines"))
 
 
-def bigram_count_job(spark, data_dir):
+def bigram_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bigram_count(read_table(spark, data_dir, "book_lines"))
 
 
-def inverted_index_job(spark, data_dir):
+def inverted_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return inverted_index(read_table(spark, data_dir, "book_lines"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.dates import strict_yyyymmdd
@@ -195,15 +195,15 @@ def write_checked_purchases(purchases: DataFrame, clean_path: str, quarantine_pa
     write_quarantine(clean, bad, clean_path, quarantine_path)
 
 
-def ratings_validation_job(spark, data_dir):
+def ratings_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_validation(
         read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "viewers")
     )
 
 
-def weather_obs_validation_job(spark, data_dir):
+def weather_obs_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_obs_validation(read_table(spark, data_dir, "weather_obs"))
 
 
-def purchases_validation_job(spark, data_dir):
+def purchases_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases_validation(read_table(spark, data_dir, "purchases"))

@@ -9,7 +9,7 @@ exactly: ``tmax`` or `` TMAX`` are not ``TMAX``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.dates import strict_yyyymmdd, upper_month_name
@@ -102,11 +102,11 @@ def _dated_temperatures(weather: DataFrame) -> DataFrame:
     ).withColumn("obs_day", strict_yyyymmdd("obs_date")).where(F.col("obs_day").isNotNull())
 
 
-def _tmax() -> F.Column:
+def _tmax() -> Column:
     return F.max(F.when(F.col("element") == "TMAX", F.col("obs_value")))
 
 
-def _tmin() -> F.Column:
+def _tmin() -> Column:
     return F.min(F.when(F.col("element") == "TMIN", F.col("obs_value")))
 
 
@@ -221,41 +221,41 @@ FROM t GROUP BY station_id, element
 """
 
 
-def _w(spark, data_dir):
+def _w(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_obs")
 
 
-def min_temperature_by_station_job(spark, data_dir):
+def min_temperature_by_station_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return min_temperature_by_station(_w(spark, data_dir))
 
 
-def max_temperature_by_station_job(spark, data_dir):
+def max_temperature_by_station_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return max_temperature_by_station(_w(spark, data_dir))
 
 
-def wettest_day_job(spark, data_dir):
+def wettest_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wettest_day(_w(spark, data_dir))
 
 
-def station_temperature_report_job(spark, data_dir):
+def station_temperature_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_temperature_report(_w(spark, data_dir))
 
 
-def station_daily_temperature_range_job(spark, data_dir):
+def station_daily_temperature_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_daily_temperature_range(_w(spark, data_dir))
 
 
-def yearly_station_extremes_job(spark, data_dir):
+def yearly_station_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_station_extremes(_w(spark, data_dir))
 
 
-def hottest_day_per_station_job(spark, data_dir):
+def hottest_day_per_station_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hottest_day_per_station(_w(spark, data_dir))
 
 
-def monthly_precipitation_totals_job(spark, data_dir):
+def monthly_precipitation_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_precipitation_totals(_w(spark, data_dir))
 
 
-def station_element_coverage_job(spark, data_dir):
+def station_element_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_element_coverage(_w(spark, data_dir))

@@ -26,7 +26,7 @@ def current_ratings(spark: SparkSession, target: str) -> DataFrame | None:
     return read_upsert_table(spark, target)
 
 
-def latest_rating_upsert_job(spark, data_dir):
+def latest_rating_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all ratings into a new target table and return the table."""
     target = scratch_path(spark, "ratings-upsert")
     return upsert_ratings(spark, target, read_table(spark, data_dir, "ratings"))

@@ -84,25 +84,25 @@ def _fresh(spark: SparkSession, label: str) -> str:
     return scratch_path(spark, label)
 
 
-def streaming_ratings_histogram_job(spark, data_dir):
+def streaming_ratings_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming_ratings_histogram(spark, data_dir, _fresh(spark, "stream-ratings-histogram"))
 
 
-def streaming_popular_movies_job(spark, data_dir):
+def streaming_popular_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming_popular_movies(spark, data_dir, _fresh(spark, "stream-popular-movies"))
 
 
-def streaming_word_count_job(spark, data_dir):
+def streaming_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming_word_count(spark, data_dir, _fresh(spark, "stream-word-count"))
 
 
-def streaming_customer_spend_job(spark, data_dir):
+def streaming_customer_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming_customer_spend(spark, data_dir, _fresh(spark, "stream-customer-spend"))
 
 
-def streaming_station_extremes_job(spark, data_dir):
+def streaming_station_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming_station_extremes(spark, data_dir, _fresh(spark, "stream-station-extremes"))
 
 
-def streaming_hourly_rating_counts_job(spark, data_dir):
+def streaming_hourly_rating_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming_hourly_rating_counts(spark, data_dir, _fresh(spark, "stream-hourly-ratings"))
