@@ -15,7 +15,10 @@ same way but splits every large group into ordered buckets:
 4. number rows within each (key, bucket) and add the bucket's offset.
 
 The result is exact whatever the quantiles look like; they only balance load.
-Small groups skip steps 2-4 and are numbered by a plain window per key.
+The cut points are shared by all heavy keys, so a heavy key whose rows crowd
+into one narrow stretch of the order fills fewer, larger buckets than one
+whose rows are spread out. Small groups skip steps 2-4 and are numbered by a
+plain window per key.
 ``prior_running_max`` uses the same buckets for a running maximum.
 """
 
