@@ -125,3 +125,22 @@ def test_kfold_writer_round_trip(spark, scratch):
     base1 = [tuple(x) for x in spark.read.csv(os.path.join(out, "fold=1", "split=base"), sep="\t",
                                                  schema="u long, m long, r int, t long").collect()]
     assert len(base1) == 8 and base1 == sorted(base1, key=lambda t: (t[0], t[1]))
+
+
+def test_written_split_sets_cover_the_input(spark, sf001, scratch):
+    r = read_table(spark, sf001, "ratings")
+    schema = "user_id long, movie_id long, rating int, rated_at long"
+    folds = os.path.join(scratch, "folds")
+    evaluation.write_kfold_sets(r, folds)
+    n = r.count()
+    for fold in range(1, 6):
+        test = spark.read.csv(os.path.join(folds, f"fold={fold}", "split=test"), sep="\t", schema=schema)
+        base = spark.read.csv(os.path.join(folds, f"fold={fold}", "split=base"), sep="\t", schema=schema)
+        assert test.count() + base.count() == n
+    hold = os.path.join(scratch, "holdout")
+    evaluation.write_holdout_sets(r, hold, 11, 20, 100000)
+    test = spark.read.csv(os.path.join(hold, "split=test"), sep="\t", schema=schema)
+    base = spark.read.csv(os.path.join(hold, "split=base"), sep="\t", schema=schema)
+    assert test.count() + base.count() == n
+    # Nulls are written as empty fields and read back as NULL.
+    assert base.where("rating IS NULL").count() + test.where("rating IS NULL").count() == r.where("rating IS NULL").count()
