@@ -1,0 +1,2 @@
+"""Inputs: Parquet tables by name (``tables``) and readers for the raw text
+layouts (``text_formats``)."""

@@ -1,0 +1,2 @@
+"""Structured Streaming versions of the counters (``counters`` holds the
+aggregations and the idempotent sink, ``jobs`` the runnable jobs)."""
