@@ -59,3 +59,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     # A glob that matches the file itself or the part files inside the folder.
     base = table_path(data_dir, name)
     return reader.parquet(base[:-1] + "[t]")
+
+
+def pairs_table(spark: SparkSession, pairs: list[tuple[str, int]], key_type: str = "string",
+                value_type: str = "int") -> DataFrame:
+    """A small ``(key, value)`` table from in-memory pairs, e.g. for ``sum_by_key``."""
+    return spark.createDataFrame(pairs, f"key {key_type}, value {value_type}")

@@ -50,7 +50,9 @@ def test_truncation_toward_zero_and_nulls(spark):
 
 
 def test_sum_by_key_is_64_bit(spark):
-    pairs = spark.createDataFrame([("x", 2147483647), ("y", -2), ("x", 1)], "key string, value int")
+    from countwise.sources.tables import pairs_table
+
+    pairs = pairs_table(spark, [("x", 2147483647), ("y", -2), ("x", 1)])
     got = {r["key"]: r["total"] for r in friends.sum_by_key(pairs).collect()}
     assert got == {"x": 2147483648, "y": -2}
 
