@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from countwise.functions.text import lower_words
 from countwise.operators.lookup import pick_per_key
@@ -110,6 +111,22 @@ def run_until_caught_up(
         raise query.exception()
 
 
+def start_running(
+    updates: DataFrame, result_path: str, checkpoint_path: str, keys: Sequence[str], schema: str,
+    output_mode: str = "update", every: str = "1 minute", snapshot_every: int = SNAPSHOT_EVERY,
+) -> StreamingQuery:
+    """Start the same query as a long-running service that picks up new files
+    every ``every``; returns the query handle (``stop()`` it to end). Restarting
+    with the same checkpoint resumes where it stopped."""
+    return (
+        updates.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(keyed_batch_writer(result_path, keys, schema, snapshot_every))
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
 def current_result(spark: SparkSession, result_path: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The current result table: per key, the row of the latest batch that
     changed it. ``schema`` is the DDL of the result columns."""

@@ -177,3 +177,23 @@ def test_quarantine_tables_split_the_input(spark, data_root, scratch, table):
     if table == "purchases":
         assert clean.where("amount IS NULL OR amount < 0").count() == 0
         assert clean.groupBy(*clean.columns).count().where("count > 1").count() == 0
+
+
+def test_long_running_query_sees_new_files(spark, sf001, scratch):
+    from countwise.sources.tables import stream_table
+    from countwise.streaming import counters
+
+    r = read_table(spark, sf001, "ratings")
+    source, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    _arrive(r, source, "ratings", 2, [1])
+    stream = stream_table(spark, source, "ratings")
+    query = counters.start_running(counters.rating_histogram_updates(stream), f"{work}/result",
+                                   f"{work}/checkpoint", ["rating"], "rating int, n bigint", every="1 second")
+    try:
+        query.processAllAvailable()
+        _arrive(r, source, "ratings", 2, [2])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = counters.current_result(spark, f"{work}/result", ["rating"], "rating int, n bigint")
+    assert _as_set(got) == _as_set(ratings.ratings_histogram(r))
