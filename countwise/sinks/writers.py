@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from countwise.operators.lookup import pick_per_key
 
@@ -28,8 +27,13 @@ def write_tsv_sets(df: DataFrame, path: str, columns: Sequence[str], partition_c
                    sort_cols: Sequence[str] = ("user_id", "movie_id")) -> None:
     """Write tab-separated ``columns`` without a header into one folder per value
     of ``partition_cols`` (for example ``fold=3/split=test``), each set sorted
-    numerically by ``sort_cols``."""
-    out = df.repartition(*partition_cols).sortWithinPartitions(*partition_cols, *sort_cols)
+    numerically by ``sort_cols``.
+
+    The rows are range-partitioned on the folder columns and the sort columns
+    together, so a large set is written by many tasks at once, and its part
+    files, read in name order, are in sorted order."""
+    order = [*partition_cols, *sort_cols]
+    out = df.repartitionByRange(*order).sortWithinPartitions(*order)
     (out.select(*columns, *partition_cols).write.mode("overwrite").partitionBy(*partition_cols)
         .option("sep", "\t").option("header", "false").option("nullValue", "").csv(path))
 

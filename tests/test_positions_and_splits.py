@@ -122,8 +122,12 @@ def test_kfold_writer_round_trip(spark, scratch):
     write_tsv_sets(folds, out, ["user_id", "movie_id", "rating", "rated_at"], ["fold", "split"])
     test3 = spark.read.csv(os.path.join(out, "fold=3", "split=test"), sep="\t", schema="u long, m long, r int, t long")
     assert sorted(tuple(x) for x in test3.collect()) == [(1, 30, 1, 105), (2, 20, 5, 104)]
-    base1 = [tuple(x) for x in spark.read.csv(os.path.join(out, "fold=1", "split=base"), sep="\t",
-                                                 schema="u long, m long, r int, t long").collect()]
+    base_dir = os.path.join(out, "fold=1", "split=base")
+    base1 = []
+    for name in sorted(n for n in os.listdir(base_dir) if n.endswith(".csv")):
+        base1 += [tuple(x) for x in spark.read.csv(os.path.join(base_dir, name), sep="\t",
+                                                   schema="u long, m long, r int, t long").collect()]
+    # Part files in name order hold the set in sorted order.
     assert len(base1) == 8 and base1 == sorted(base1, key=lambda t: (t[0], t[1]))
 
 
