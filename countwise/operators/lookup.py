@@ -35,9 +35,11 @@ def pick_per_key(
     """
     pick = F.max_by if latest else F.min_by
     o = F.col(order) if isinstance(order, str) else order
-    packed = pick(F.struct(*[F.col(v) for v in values]), o).alias("_picked")
-    out = df.groupBy(*_cols(keys)).agg(packed)
-    return out.select(*_cols(keys), *[F.col(f"_picked.{v}").alias(v) for v in values])
+    # One max_by/min_by per value (the order is unique within a key, so all pick
+    # the same row). Fixed-width values then keep hash aggregation; a single
+    # struct-valued aggregate would force a sort-based one.
+    picks = [pick(F.col(v), o).alias(v) for v in values]
+    return df.groupBy(*_cols(keys)).agg(*picks).select(*_cols(keys), *values)
 
 
 def _value_bytes(t: T.DataType) -> int:
