@@ -162,11 +162,15 @@ def hottest_day_per_station(weather: DataFrame) -> DataFrame:
     tmax = _element_values(weather, "TMAX").withColumn("_d", strict_yyyymmdd("obs_date")).where(
         F.col("_d").isNotNull()
     )
-    # max over (value, date) picks the largest value, ties to the later date.
-    best = tmax.groupBy("station_id").agg(F.max(F.struct("obs_value", "_d")).alias("_b"))
-    return best.select(
-        "station_id", F.col("_b._d").alias("obs_date"), tenths_to_units("_b.obs_value").alias("max_temp_c")
-    )
+    # The value in the high 32 bits and the day number (shifted to be
+    # non-negative) in the low 32 bits: the largest key is the largest value,
+    # ties to the later day, and a plain max keeps hash aggregation.
+    day = F.unix_date("_d").cast("long") + F.lit(1 << 31)
+    key = F.shiftleft(F.col("obs_value").cast("long"), 32) + day
+    best = tmax.groupBy("station_id").agg(F.max(key).alias("_k"))
+    value = F.shiftright(F.col("_k"), 32)
+    best_day = F.date_from_unix_date((F.col("_k").bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(1 << 31)).cast("int"))
+    return best.select("station_id", best_day.alias("obs_date"), tenths_to_units(value).alias("max_temp_c"))
 
 
 HOTTEST_DAY_PER_STATION_SQL = f"""

@@ -209,3 +209,15 @@ def test_line_order_across_files_and_splits(spark, scratch):
     ordered = [r["line"] for r in sorted(lines, key=lambda r: r["line_no"])]
     assert ordered == [f"a{i}" for i in range(5)] + [f"b{i:06d}" for i in range(30000)]
     assert sorted(r["line_no"] for r in lines) == list(range(30005))
+
+
+def test_hottest_day_ties_and_negative_values(spark):
+    # Made-up observations: negative maxima, a tie, a bad date and another element.
+    rows = [
+        ("S1", "18000105", "TMAX", -5), ("S1", "18000103", "TMAX", -5), ("S1", "18000104", "TMAX", -9),
+        ("S2", "18001231", "TMAX", 120), ("S2", "18000229", "TMAX", 500), ("S2", "18000101", "TMIN", 900),
+        ("S3", "18000101", "TMAX", None),
+    ]
+    df = spark.createDataFrame(rows, "station_id string, obs_date string, element string, obs_value int")
+    got = {r[0]: (str(r[1]), r[2]) for r in weather.hottest_day_per_station(df).collect()}
+    assert got == {"S1": ("1800-01-05", -0.5), "S2": ("1800-12-31", 12.0)}
