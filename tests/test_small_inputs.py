@@ -221,3 +221,12 @@ def test_hottest_day_ties_and_negative_values(spark):
     df = spark.createDataFrame(rows, "station_id string, obs_date string, element string, obs_value int")
     got = {r[0]: (str(r[1]), r[2]) for r in weather.hottest_day_per_station(df).collect()}
     assert got == {"S1": ("1800-01-05", -0.5), "S2": ("1800-12-31", 12.0)}
+
+
+def test_adjacency_malformed_lines(spark, scratch):
+    # Made-up adjacency text with a non-numeric token on one line.
+    path = _file(scratch, "graph.txt", b"1 2 3\n2 x 4\n\n  5   6  \n")
+    dropped = read_adjacency_text(spark, path, on_malformed="drop")
+    assert sorted((r[0], list(r[1])) for r in dropped.collect()) == [(1, [2, 3]), (5, [6])]
+    with pytest.raises(Exception):
+        read_adjacency_text(spark, path).collect()
