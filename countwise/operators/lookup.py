@@ -77,16 +77,74 @@ def broadcast_if_small(
     return F.broadcast(dim) if n <= limit else dim
 
 
+# A key with more fact rows than this is joined on its own, by broadcast.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+
+
+def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[f"{prefix}{k}"])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def split_skew_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    null_safe: bool = False,
+    hot_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``dim`` (unique on ``on``) onto a large ``fact``, keys compared with
+    ``=`` (or ``<=>`` when ``null_safe``), splitting out heavy keys.
+
+    Keys with more than ``hot_key_rows`` fact rows - at most
+    ``rows / hot_key_rows`` of them, a proven bound - are joined to their few
+    ``dim`` rows by broadcast, so a key holding a third of the table never
+    lands in one shuffle partition. The remaining keys take an ordinary
+    shuffle join. The union is the same as ``fact.join(dim, on, how)`` for
+    ``how`` in ``inner``/``left``. ``hot_keys`` may give the heavy keys when the
+    caller has already counted them.
+    """
+    keys = _cols(on)
+    if hot_keys is None:
+        counts = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        hot_keys = counts.where(F.col("_rows") > hot_key_rows)
+    hot = hot_keys.select(*[F.col(k).alias(f"_h_{k}") for k in keys])
+    if hot.isEmpty():
+        return _join(fact, dim, keys, how, null_safe)
+    hot = F.broadcast(hot)
+    fact_hot = fact.join(hot, _null_safe(fact, hot, keys, "_h_"), "left_semi")
+    fact_cold = fact.join(hot, _null_safe(fact, hot, keys, "_h_"), "left_anti")
+    dim_hot = F.broadcast(dim.join(hot, _null_safe(dim, hot, keys, "_h_"), "left_semi"))
+    return _join(fact_hot, dim_hot, keys, how, null_safe).unionByName(_join(fact_cold, dim, keys, how, null_safe))
+
+
+def _join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
+    if not null_safe:
+        return fact.join(dim, on=keys, how=how)
+    renamed = dim.select(*[F.col(c).alias(f"_d_{c}") if c in keys else F.col(c) for c in dim.columns])
+    return fact.join(renamed, _null_safe(fact, renamed, keys, "_d_"), how).drop(*[f"_d_{k}" for k in keys])
+
+
 def enrich(
     fact: DataFrame,
     dim: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join ``dim`` (unique on ``on``) onto ``fact`` without dropping or repeating
-    fact rows (``how='left'``), broadcasting ``dim`` only when it is small."""
-    return fact.join(broadcast_if_small(dim, max_broadcast_rows), on=_cols(on), how=how)
+    fact rows (``how='left'``): by broadcast when ``dim`` is small, otherwise
+    by a shuffle join with heavy keys split out (``split_skew_join``)."""
+    sized = broadcast_if_small(dim, max_broadcast_rows)
+    if sized is not dim:
+        return fact.join(sized, on=_cols(on), how=how)
+    return split_skew_join(fact, dim, on, how, hot_key_rows)
 
 
 def require_present(value: Column, message: str) -> Column:

@@ -11,13 +11,12 @@ a shuffle join that adaptive execution splits when one group of copies is huge.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.dates import strict_yyyymmdd
-from countwise.operators.lookup import broadcast_if_small
+from countwise.operators.lookup import DEFAULT_HOT_KEY_ROWS, broadcast_if_small, split_skew_join
 from countwise.session import checkpoint_root
 from countwise.sinks.writers import write_quarantine
 from countwise.sources.tables import read_table
@@ -33,23 +32,24 @@ def _first_rule(rules: Sequence[tuple[str, Column]]) -> Column:
     return expr
 
 
-def _equal_on(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix: str) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in cols])
-
-
-def mark_repeats(df: DataFrame, cols: Sequence[str], order: str, eligible: Column, name: str = "_repeat") -> DataFrame:
+def mark_repeats(df: DataFrame, cols: Sequence[str], order: str, eligible: Column, name: str = "_repeat",
+                 hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Add boolean ``name``: the row is ``eligible`` and an eligible row equal on
-    ``cols`` (NULL equal to NULL) has a smaller ``order``."""
-    firsts = (
-        df.where(eligible)
-        .groupBy(*cols)
-        .agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select(*[F.col(c).alias(f"_k_{c}") for c in cols], "_first")
+    ``cols`` (NULL equal to NULL) has a smaller ``order``.
+
+    One aggregation gives each group's first eligible ``order`` and its size;
+    groups larger than ``hot_key_rows`` (a group of copies may hold a third of
+    the table) are joined back by broadcast, the rest by a shuffle join."""
+    groups = df.groupBy(*cols).agg(
+        F.min(F.when(eligible, F.col(order))).alias("_first"),
+        F.count(F.when(eligible, F.lit(1))).alias("_copies"),
+        F.count(F.lit(1)).alias("_rows"),
     )
-    joined = df.join(firsts, _equal_on(df, firsts, cols, "_k_"), "left")
+    firsts = groups.where(F.col("_copies") > 1).select(*cols, "_first")
+    hot = groups.where(F.col("_rows") > hot_key_rows).select(*cols)
+    joined = split_skew_join(df, firsts, list(cols), "left", hot_key_rows, null_safe=True, hot_keys=hot)
     flag = eligible & F.col("_first").isNotNull() & (F.col(order) > F.col("_first"))
-    return joined.withColumn(name, F.coalesce(flag, F.lit(False))).drop(*[f"_k_{c}" for c in cols], "_first")
+    return joined.withColumn(name, F.coalesce(flag, F.lit(False))).drop("_first")
 
 
 def ratings_marked(ratings: DataFrame, movies: DataFrame, viewers: DataFrame) -> DataFrame:

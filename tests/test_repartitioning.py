@@ -35,3 +35,32 @@ def test_text_and_money_ignore_partitioning(spark, sf001):
     assert _rows(text.word_count(lines)) == _rows(text.word_count(lines.repartition(5)))
     p = read_table(spark, sf001, "purchases")
     assert _rows(purchases.customer_spend_report(p)) == _rows(purchases.customer_spend_report(p.repartition(6)))
+
+
+def test_heavy_groups_split_out_give_the_same_marks(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from countwise.plans.validation import mark_repeats
+
+    p = read_table(spark, os.path.join(data_root, "odd"), "purchases").withColumn("_rid", F.monotonically_increasing_id())
+    p = p.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else p
+    cols = ["customer_id", "item_id", "amount"]
+    eligible = F.col("amount").isNotNull()
+    plain = mark_repeats(p, cols, "_rid", eligible).select("_rid", "_repeat")
+    split = mark_repeats(p, cols, "_rid", eligible, hot_key_rows=1).select("_rid", "_repeat")
+    assert _rows(plain) == _rows(split)
+    assert plain.where("_repeat").count() > 0
+
+
+def test_enrich_with_heavy_keys_split_out(spark, sf001):
+    from countwise.operators.lookup import enrich
+    from countwise.plans.ratings import movie_title_dimension
+
+    r = read_table(spark, sf001, "ratings")
+    titles = movie_title_dimension(read_table(spark, sf001, "movies"))
+    plain = enrich(r, titles, "movie_id")
+    split = enrich(r, titles, "movie_id", max_broadcast_rows=10, hot_key_rows=500)
+    assert _rows(plain) == _rows(split)
+    assert split.count() == r.count()
