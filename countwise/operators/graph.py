@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countwise.operators.lookup import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from countwise.operators.lookup import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_small, enrich
 from countwise.session import checkpoint_root
 
 
@@ -90,13 +90,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("m"))
         low = low.select("a", F.least("a", "m").alias("m"))
-        e = both.join(broadcast_if_small(low), "a").where(F.col("b") > F.col("a")).select(
+        e = enrich(both, low, "a", "inner").where(F.col("b") > F.col("a")).select(
             F.col("b").alias("a"), F.col("m").alias("b")
         ).distinct()
         # Small star: each node links itself and its smaller neighbours to the
         # smallest of them.
         low = e.groupBy("a").agg(F.min("b").alias("m"))
-        with_low = e.join(broadcast_if_small(low), "a")
+        with_low = enrich(e, low, "a", "inner")
         e = with_low.select(F.col("b").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b")).unionByName(
             low.select("a", F.col("m").alias("b"))
         ).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from countwise.functions.dates import utc_month_of_epoch
 from countwise.functions.numbers import is_valid_rating, ten_year_band, valid_rating
 from countwise.operators.aggregates import count_by, top_k, top_k_per_group
-from countwise.operators.lookup import broadcast_if_small, enrich, pick_per_key, require_present
+from countwise.operators.lookup import enrich, pick_per_key, require_present
 from countwise.operators.positions import global_position, prior_running_max, row_sequence
 from countwise.sources.tables import read_table
 
@@ -155,7 +155,7 @@ FROM ratings GROUP BY user_id
 
 def _valid_ratings_of_viewers(ratings: DataFrame, viewers: DataFrame, viewer_cols: list[str]) -> DataFrame:
     valid = ratings.where(is_valid_rating("rating")).select("user_id", "rating")
-    return valid.join(broadcast_if_small(viewers.select("user_id", *viewer_cols)), "user_id", "inner")
+    return enrich(valid, viewers.select("user_id", *viewer_cols), "user_id", "inner")
 
 
 def rating_stats_by_occupation(ratings: DataFrame, viewers: DataFrame) -> DataFrame:

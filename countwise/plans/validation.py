@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.dates import strict_yyyymmdd
-from countwise.operators.lookup import DEFAULT_HOT_KEY_ROWS, broadcast_if_small, split_skew_join
+from countwise.operators.lookup import DEFAULT_HOT_KEY_ROWS, enrich, split_skew_join
 from countwise.session import checkpoint_root
 from countwise.sinks.writers import write_quarantine
 from countwise.sources.tables import read_table
@@ -60,8 +60,7 @@ def ratings_marked(ratings: DataFrame, movies: DataFrame, viewers: DataFrame) ->
     known_movies = movies.select("movie_id").distinct().withColumn("_movie_known", F.lit(True))
     known_users = viewers.select("user_id").distinct().withColumn("_user_known", F.lit(True))
     r = (
-        ratings.join(broadcast_if_small(known_movies), "movie_id", "left")
-        .join(broadcast_if_small(known_users), "user_id", "left")
+        enrich(enrich(ratings, known_movies, "movie_id", "left"), known_users, "user_id", "left")
     )
     early = [
         ("null_rating", F.col("rating").isNull()),
