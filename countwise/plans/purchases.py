@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.numbers import money_text
+from countwise.operators.lookup import enrich
 from countwise.operators.positions import sorted_position
 from countwise.sources.tables import read_table
 
@@ -70,7 +71,8 @@ def customer_spend_rank(purchases: DataFrame) -> DataFrame:
     # The grand total is one number; it travels through the driver as a literal.
     grand = totals.agg(F.sum("total_spent").cast("double").alias("g")).first()["g"]
     share = F.col("total_spent").cast("double") / F.lit(grand) if grand else F.lit(None).cast("double")
-    out = placed.join(first, "total_spent")
+    # Many customers may share one total: the lookup splits such heavy keys out.
+    out = enrich(placed, first, "total_spent", "inner")
     return out.select("customer_id", "total_spent", "spend_rank", share.alias("share"))
 
 
