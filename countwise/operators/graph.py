@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countwise.operators.lookup import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_small, enrich
+from countwise.operators.lookup import (
+    DEFAULT_BROADCAST_BYTES,
+    DEFAULT_BROADCAST_ROWS,
+    DEFAULT_HOT_KEY_ROWS,
+    broadcast_if_small,
+    enrich,
+    split_skew_join,
+)
 from countwise.session import checkpoint_root
 
 
@@ -26,6 +33,25 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _heavy_sources(edges: DataFrame) -> DataFrame | None:
+    """Sources with more than ``DEFAULT_HOT_KEY_ROWS`` edges (at most
+    edges / that many), written once; None when there are none."""
+    heavy = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")).where(F.col("_deg") > DEFAULT_HOT_KEY_ROWS)
+    heavy = _cut(heavy.select("src"))
+    return None if heavy.isEmpty() else heavy
+
+
+def _edges_from(edges: DataFrame, table: DataFrame, heavy: DataFrame | None, small: bool) -> DataFrame:
+    """``edges`` joined to ``table`` (unique on ``src``): by broadcast when the
+    table is known to be small, else by a shuffle join with heavy sources split
+    out, so a hub's edges never fill one shuffle partition."""
+    if small:
+        return edges.join(F.broadcast(table), "src")
+    if heavy is None:
+        return edges.join(table, "src")
+    return split_skew_join(edges, table, "src", "inner", hot_keys=heavy)
+
+
 def adjacency_entries(links: DataFrame, node: str = "hero_id", neighbors: str = "co_heroes") -> DataFrame:
     """One row ``(src, dst)`` per list entry, repeats and self-links kept."""
     return links.select(F.col(node).alias("src"), F.explode(neighbors).alias("dst"))
@@ -54,17 +80,20 @@ def bfs_distances(edges: DataFrame, start: int) -> DataFrame:
     checkpointed; the loop stops when a round adds nothing."""
     spark = edges.sparkSession
     visited = _cut(spark.createDataFrame([(start, 0)], "id bigint, distance int"))
-    reached, depth = 1, 0
+    edges = _cut(edges.select("src", "dst"))  # read once per round from the checkpoint
+    heavy = _heavy_sources(edges)
+    reached, depth, frontier_size = 1, 0, 1
     while True:
         depth += 1
-        frontier = visited.where(F.col("distance") == depth - 1).select("id")
-        step = frontier.join(edges, frontier["id"] == edges["src"]).select(F.col("dst").alias("id")).distinct()
+        frontier = visited.where(F.col("distance") == depth - 1).select(F.col("id").alias("src"))
+        small = frontier_size <= DEFAULT_BROADCAST_ROWS and frontier_size * 8 <= DEFAULT_BROADCAST_BYTES
+        step = _edges_from(edges, frontier, heavy, small).select(F.col("dst").alias("id")).distinct()
         fresh = step.join(visited.select("id"), "id", "left_anti").withColumn("distance", F.lit(depth))
         visited = _cut(visited.unionByName(fresh))
         now = visited.count()
         if now == reached:
             return visited
-        reached = now
+        reached, frontier_size = now, now - reached
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -136,14 +165,14 @@ def pagerank(
     # The rank table has exactly n rows, so whether it may be broadcast to the
     # edge side is known once, without a check per round.
     small_ranks = n <= DEFAULT_BROADCAST_ROWS and n * 24 <= DEFAULT_BROADCAST_BYTES
+    heavy = None if small_ranks else _heavy_sources(edges)
     rounds, previous = 0, ranks
     for _ in range(max_iter):
         base = (1.0 - damping) / n + damping * dangling_mass / n
         by_src = ranks.select(F.col("id").alias("src"), "rank")
-        by_src = F.broadcast(by_src) if small_ranks else by_src
         # Contributions and each node's previous rank meet in one aggregation,
         # so a round shuffles once (after partial sums per task).
-        sent = weighted.join(by_src, "src").select(
+        sent = _edges_from(weighted, by_src, heavy, small_ranks).select(
             F.col("dst").alias("id"),
             (F.col("rank") * F.col("w")).alias("c"),
             F.lit(None).cast("double").alias("_old"),

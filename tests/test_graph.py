@@ -120,3 +120,18 @@ def test_components_on_chains_and_isolated_ids(spark):
     want = {i: 1000 for i in ids}
     want.update({7: 7, 8: 8, 20: 20, 21: 20})
     assert got == want
+
+
+def test_hub_paths_give_the_same_results(spark, sf001, monkeypatch):
+    # Force the shuffle join with hubs split out (no broadcast, tiny hub limit).
+    from countwise.operators import graph
+
+    df = read_table(spark, sf001, "hero_links")
+    want_bfs = sorted(tuple(r) for r in heroes.hero_separation_degrees(df).collect())
+    want_pr = {r[0]: r[1] for r in heroes.hero_pagerank(df).collect()}
+    monkeypatch.setattr(graph, "DEFAULT_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(graph, "DEFAULT_HOT_KEY_ROWS", 5)
+    assert sorted(tuple(r) for r in heroes.hero_separation_degrees(df).collect()) == want_bfs
+    got_pr = {r[0]: r[1] for r in heroes.hero_pagerank(df).collect()}
+    assert set(got_pr) == set(want_pr)
+    assert max(abs(got_pr[k] - want_pr[k]) / want_pr[k] for k in want_pr) < 1e-6
