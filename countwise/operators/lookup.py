@@ -97,6 +97,7 @@ def split_skew_join(
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
     null_safe: bool = False,
     hot_keys: DataFrame | None = None,
+    skip_when_none: bool = True,
 ) -> DataFrame:
     """Join ``dim`` (unique on ``on``) onto a large ``fact``, keys compared with
     ``=`` (or ``<=>`` when ``null_safe``), splitting out heavy keys.
@@ -107,14 +108,17 @@ def split_skew_join(
     lands in one shuffle partition. The remaining keys take an ordinary
     shuffle join. The union is the same as ``fact.join(dim, on, how)`` for
     ``how`` in ``inner``/``left``. ``hot_keys`` may give the heavy keys when the
-    caller has already counted them.
+    caller has already counted them. With ``skip_when_none`` a quick check
+    falls back to one plain join when there are no heavy keys; without it the
+    split plan is always used, which saves that extra job when ``hot_keys``
+    shares its aggregation with ``dim`` (Spark then computes it once).
     """
     keys = _cols(on)
     if hot_keys is None:
         counts = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
         hot_keys = counts.where(F.col("_rows") > hot_key_rows)
     hot = hot_keys.select(*[F.col(k).alias(f"_h_{k}") for k in keys])
-    if hot.isEmpty():
+    if skip_when_none and hot.isEmpty():
         return _join(fact, dim, keys, how, null_safe)
     hot = F.broadcast(hot)
     fact_hot = fact.join(hot, _null_safe(fact, hot, keys, "_h_"), "left_semi")

@@ -47,7 +47,8 @@ def mark_repeats(df: DataFrame, cols: Sequence[str], order: str, eligible: Colum
     )
     firsts = groups.where(F.col("_copies") > 1).select(*cols, "_first")
     hot = groups.where(F.col("_rows") > hot_key_rows).select(*cols)
-    joined = split_skew_join(df, firsts, list(cols), "left", hot_key_rows, null_safe=True, hot_keys=hot)
+    joined = split_skew_join(df, firsts, list(cols), "left", hot_key_rows, null_safe=True, hot_keys=hot,
+                             skip_when_none=False)
     flag = eligible & F.col("_first").isNotNull() & (F.col(order) > F.col("_first"))
     return joined.withColumn(name, F.coalesce(flag, F.lit(False))).drop("_first")
 
