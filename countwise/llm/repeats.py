@@ -6,8 +6,8 @@ depend only on the few items around them. Equal windows then hold equal anchors,
 and one row per anchor speaks for all windows that start between it and the one
 before:
 
-* `near` names the items next to the anchor. A name seen once rules out that any
-  of these windows repeats.
+* `near` names items next to the anchor that all of them cover. A name seen once
+  rules out that any of these windows repeats.
 * `whole` names everything the windows cover. Seen again, all of them repeat.
 * Only where `near` repeats and `whole` differs are windows named one by one.
 
@@ -51,11 +51,12 @@ class Items:
 @dataclass(frozen=True)
 class Rule:
     """What repeats. `anchors` returns sorted positions of `Items`, each fixed by
-    the items from `left` before it to `right` after it."""
+    the items from `left` before it to `reach` after it, which also name it. A long
+    reach leaves fewer windows to name one by one, and more starts without an anchor."""
 
     window: int
     left: int
-    right: int
+    reach: int
     items: Callable[[np.ndarray, np.ndarray], tuple[Items, np.ndarray]]
     anchors: Callable[[Items, np.ndarray], np.ndarray]
     keep_first: bool
@@ -76,11 +77,11 @@ def _gaps(items: Items, anchors: np.ndarray, rule: Rule) -> tuple[np.ndarray, ..
     starts that no anchor speaks for."""
     ranges, window = items.ranges, rule.window
     doc = np.searchsorted(ranges, anchors, "right") - 1
-    inside = (anchors - rule.left >= ranges[doc]) & (anchors + rule.right <= ranges[doc + 1])
+    inside = (anchors - rule.left >= ranges[doc]) & (anchors + rule.reach <= ranges[doc + 1])
     anchors, doc = anchors[inside], doc[inside]
     before = np.full(len(anchors), -1)
     before[1:] = np.where(doc[1:] == doc[:-1], anchors[:-1], -1)
-    low = np.maximum(before - rule.left + 1, anchors + rule.right - window)
+    low = np.maximum(before - rule.left + 1, anchors + rule.reach - window)
     low = np.maximum(low, ranges[doc])
     high = np.minimum(anchors - rule.left, ranges[doc + 1] - window)
     some = low <= high
@@ -138,7 +139,7 @@ def _anchor_rows(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             anchor, low, high, single = _gaps(items, rule.anchors(items, hashes), rule)
             shape = (anchor - low).astype(np.uint64) << np.uint64(32) | (high - low).astype(np.uint64)
             one = ta.range_hash(items.prefix, single, single + rule.window) ^ _SALT
-            near = ta.range_hash(items.prefix, anchor - rule.left, anchor + rule.right)
+            near = ta.range_hash(items.prefix, anchor - rule.left, anchor + rule.reach)
             whole = ta.range_hash(items.prefix, low, high + rule.window) + ta.mix(shape)
             near, whole = np.concatenate([near, one]), np.concatenate([whole, one])
             start = np.concatenate([low, single])

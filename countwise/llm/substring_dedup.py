@@ -82,7 +82,7 @@ def symbol_starts(items: repeats.Items, names: np.ndarray) -> np.ndarray:
 
 
 RULE = repeats.Rule(
-    window=WINDOW_WORDS, left=LEFT, right=RIGHT, items=_word_items, anchors=symbol_starts,
+    window=WINDOW_WORDS, left=LEFT, reach=RIGHT, items=_word_items, anchors=symbol_starts,
     keep_first=True,
 )
 
