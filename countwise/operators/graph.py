@@ -23,8 +23,9 @@ from countwise.operators.lookup import (
 from countwise.session import checkpoint_root
 
 
-# PageRank rounds between checkpoints (other loops checkpoint every round).
-CHECKPOINT_EVERY = 5
+# PageRank rounds between checkpoints, each with a test of convergence (other
+# loops checkpoint every round).
+ROUNDS_PER_CHECK = 5
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -130,74 +131,58 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             low.select("a", F.col("m").alias("b"))
         ).distinct()
         e = _cut(e)
-        # Stars: no id is both a leaf (larger end) and a centre (smaller end).
-        if e.select(F.col("b").alias("x")).join(e.select(F.col("a").alias("x")), "x", "left_semi").isEmpty():
+        # Stars: no id is both a leaf (larger end) and a centre (smaller end), and
+        # every leaf has one centre.
+        ends = e.select(F.col("a").alias("x"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            e.select(F.col("b").alias("x"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+        )
+        roles = ends.groupBy("x").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if roles.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty():
             break
     centre = e.select(F.col("a").alias("id"), F.col("b").alias("label"))
     return nodes.join(centre, "id", "left").select("id", F.coalesce(F.col("label"), F.col("id")).alias("label"))
 
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-6,
-    max_iter: int = 200,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 5e-6
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly.
 
-    ``edges`` are distinct directed ``(src, dst)`` without self-links. Iterates
-    until the largest relative change of any rank is below ``tol``.
+    ``edges`` are distinct directed ``(src, dst)`` without self-links. What dangling
+    nodes give to all others only scales the ranks, so the rounds solve
+    ``x = 1 + damping * sum(x / out)`` and the result is scaled to sum to 1.
+    Rounds go on until the largest relative change of any rank is below ``tol``,
+    which leaves an error of at most ``tol * damping / (1 - damping)`` before scaling.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id"), F.lit(None).cast("double").alias("rank"))
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-    weighted = _cut(weighted)
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"))
-    dangling_ids = nodes.join(out_deg.select(F.col("src").alias("id")), "id", "left_anti").withColumn("_d", F.lit(True))
-    ranks = ranks.join(broadcast_if_small(dangling_ids), "id", "left").select(
-        "id", "rank", F.coalesce("_d", F.lit(False)).alias("_dangling")
-    )
-    ranks = _cut(ranks)
-    dangling_mass = ranks.where("_dangling").agg(F.sum("rank")).first()[0] or 0.0
     # The rank table has exactly n rows, so whether it may be broadcast to the
     # edge side is known once, without a check per round.
-    small_ranks = n <= DEFAULT_BROADCAST_ROWS and n * 24 <= DEFAULT_BROADCAST_BYTES
-    heavy = None if small_ranks else _heavy_sources(edges)
-    rounds, previous = 0, ranks
-    for _ in range(max_iter):
-        base = (1.0 - damping) / n + damping * dangling_mass / n
+    small = n <= DEFAULT_BROADCAST_ROWS and n * 24 <= DEFAULT_BROADCAST_BYTES
+    edges = _cut(edges.select("src", "dst"))
+    heavy = None if small else _heavy_sources(edges)
+    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    weighted = _cut(
+        _edges_from(edges, out_deg, heavy, small).select("src", "dst", (F.lit(damping) / F.col("out")).alias("w"))
+    )
+    nodes = _cut(nodes.select("id"))
+    teleport = nodes.select("id", F.lit(1.0).alias("c"))
+    ranks = nodes.select("id", F.lit(1.0 / (1.0 - damping)).alias("rank"))
+
+    def sent(ranks: DataFrame) -> DataFrame:
         by_src = ranks.select(F.col("id").alias("src"), "rank")
-        # Contributions and each node's previous rank meet in one aggregation,
-        # so a round shuffles once (after partial sums per task).
-        sent = _edges_from(weighted, by_src, heavy, small_ranks).select(
-            F.col("dst").alias("id"),
-            (F.col("rank") * F.col("w")).alias("c"),
-            F.lit(None).cast("double").alias("_old"),
-            F.lit(None).cast("boolean").alias("_dangling"),
-        )
-        kept = ranks.select("id", F.lit(0.0).alias("c"), F.col("rank").alias("_old"), "_dangling")
-        new = sent.unionByName(kept).groupBy("id").agg(
-            (F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"),
-            F.max("_dangling").alias("_dangling"),
-            F.max("_old").alias("_old"),
-        )
-        rounds += 1
-        # Cached between checkpoints; every few rounds the ranks are written to
-        # the checkpoint folder and the lineage is cut.
-        new = _cut(new) if rounds % CHECKPOINT_EVERY == 0 else new.persist()
-        # One small job per round: the convergence measure and the next
-        # round's dangling mass.
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("delta"),
-            F.sum(F.when(F.col("_dangling"), F.col("rank"))).alias("dangling"),
-        ).first()
-        previous.unpersist()
-        previous = new
-        ranks = new.drop("_old")
-        dangling_mass = stats["dangling"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    return ranks.select("id", "rank")
+        moved = _edges_from(weighted, by_src, heavy, small)
+        return moved.select(F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c")).unionByName(teleport)
+
+    while True:
+        for _ in range(ROUNDS_PER_CHECK - 1):
+            ranks = sent(ranks).groupBy("id").agg(F.sum("c").alias("rank"))
+        # The last round of a block also carries the rank before it.
+        old = ranks.select("id", F.lit(0.0).alias("c"), F.col("rank").alias("old"))
+        both = sent(ranks).withColumn("old", F.lit(None).cast("double")).unionByName(old)
+        ranks = _cut(both.groupBy("id").agg(F.sum("c").alias("rank"), F.max("old").alias("old")))
+        change = F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
+        stats = ranks.agg(change.alias("change"), F.sum("rank").alias("total")).first()
+        if stats["change"] < tol:
+            return ranks.select("id", (F.col("rank") / stats["total"]).alias("rank"))

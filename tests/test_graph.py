@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict, deque
 
 import numpy as np
 import pytest
 
+from countwise.operators.graph import connected_components
 from countwise.plans import heroes
 from countwise.sources.tables import read_table
 
@@ -135,3 +137,26 @@ def test_hub_paths_give_the_same_results(spark, sf001, monkeypatch):
     got_pr = {r[0]: r[1] for r in heroes.hero_pagerank(df).collect()}
     assert set(got_pr) == set(want_pr)
     assert max(abs(got_pr[k] - want_pr[k]) / want_pr[k] for k in want_pr) < 1e-6
+
+
+def _smallest_reachable(n, edges):
+    label = list(range(n))
+    for _ in range(n):
+        for a, b in edges:
+            label[a] = label[b] = min(label[a], label[b])
+    return label
+
+
+def test_components_of_many_small_graphs(spark):
+    """One table holds 300 random graphs side by side, and a path whose middle node
+    keeps two centres for a round."""
+    rng = random.Random(5)
+    edges, want = [(2, 5), (5, 4), (4, 3), (3, 1)], dict.fromkeys(range(1, 6), 1)
+    for g in range(1, 301):
+        own = [(rng.randrange(10), rng.randrange(10)) for _ in range(rng.randrange(14))]
+        edges += [(g * 100 + a, g * 100 + b) for a, b in own]
+        want |= {g * 100 + i: g * 100 + x for i, x in enumerate(_smallest_reachable(10, own))}
+    nodes = spark.createDataFrame([(i,) for i in want], "id bigint")
+    got = connected_components(nodes, spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
+    assert len(got) == len(want)
+    assert {r["id"]: r["label"] for r in got} == want
