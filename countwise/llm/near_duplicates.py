@@ -1,19 +1,20 @@
 """Group near-duplicate documents with b-bit MinHash.
 
-Each document's set of 5-word shingles gets 128 minimum hashes. They meet in 32 bands of
-four, which bring two sets of similarity 0.75 together in at least one band except once in
-about 200,000 pairs. Of each minimum only four bits stay in the packed signature; counting
-equal bits and correcting for those equal by chance estimates the similarity of a candidate
+Each document's set of 5-word shingles gets 448 minimum hashes. They meet in 64 bands of
+seven, which bring two sets of similarity 0.75 together in at least one band except once in
+about 10,000 pairs, and rarely two that only share a passage. Four bits of each of the first
+128 minima stay in the packed signature; counting equal bits and correcting for those equal by chance estimates the similarity of a candidate
 pair, and pairs far from similar are dropped there. The others are confirmed on full sets.
 
 Groups are never expanded into all pairs. Documents with equal sets become one class.
-Within a band, classes are first compared with one leader, and what that links is joined
-into components. Only classes that still share a band but no component are compared with
+Within a band, classes are first compared with one leader, the class that shares most
+bands, and what that links is joined into components. Only classes that still share a band but no component are compared with
 each other, so every link between components is found however large a group is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,13 +30,13 @@ from countwise.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-BANDS, BAND_ROWS = 32, 4
-BITS = 4
+BANDS, BAND_ROWS = 64, 7
+BITS, PACKED = 4, 128
 ESTIMATE_MARGIN = 0.25  # six standard errors of the estimate
 
 _HASHES = BANDS * BAND_ROWS
 _PER_LONG = 64 // BITS
-_FACTORS = ta.mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = ta.mix(np.arange(1, _HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,16 +62,16 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = np.flatnonzero(n)
         at = ranges[:-1][full]
         minima = np.zeros((batch.num_rows, _HASHES), np.uint32)
+        short = (names >> np.uint64(32)).astype(np.uint32)
         for k, factor in enumerate(_FACTORS):
             if len(full):
-                value = ((names * factor) >> np.uint64(32)).astype(np.uint32)
-                minima[full, k] = np.minimum.reduceat(value, at)
+                minima[full, k] = np.minimum.reduceat(short * factor, at)
         bands = np.full((batch.num_rows, BANDS), np.uint64(0))
         for k in range(BAND_ROWS):
             bands = ta.mix(bands + minima[:, k::BAND_ROWS].astype(np.uint64) + np.uint64(k + 1))
         bands = ta.mix(bands + np.arange(BANDS, dtype=np.uint64))
-        low = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint64)
-        packed = np.zeros((batch.num_rows, _HASHES // _PER_LONG), np.uint64)
+        low = (minima[:, :PACKED] & np.uint32((1 << BITS) - 1)).astype(np.uint64)
+        packed = np.zeros((batch.num_rows, PACKED // _PER_LONG), np.uint64)
         for k in range(_PER_LONG):
             packed |= low[:, k::_PER_LONG] << np.uint64(k * BITS)
         total = np.append(np.uint64(0), np.cumsum(ta.mix(names)))
@@ -107,7 +108,7 @@ def estimated_similarity(a: Column, b: Column) -> Column:
             x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
         return F.bit_count(x.bitwiseAND(F.lit(ones))).cast("int")
 
-    equal = 1 - F.aggregate(differ, F.lit(0), lambda total, x: total + unequal(x)) / _HASHES
+    equal = 1 - F.aggregate(differ, F.lit(0), lambda total, x: total + unequal(x)) / PACKED
     chance = 2.0**-BITS
     return (equal - chance) / (1 - chance)
 
@@ -162,25 +163,41 @@ def group_near_duplicates(
         .select("class", "at.doc", "at.part", "n", "bands", "packed")
         .checkpoint()
     )
-    band = classes.select("class", F.explode("bands").alias("band"))
-    leader = F.first("class").over(Window.partitionBy("band").orderBy("class"))
-    led = band.withColumn("leader", leader).where(F.col("leader") != F.col("class"))
-    tested = led.select(F.col("leader").alias("src"), F.col("class").alias("dst")).distinct().checkpoint()
+    band = classes.select("class", "n", F.explode("bands").alias("band"))
+    crowded = (
+        band.withColumn("size", F.count("*").over(Window.partitionBy("band")))
+        .where("size > 1")
+        .checkpoint()
+    )
+    known = crowded.groupBy("class").agg(F.sum("size").alias("meets"))
+    foremost = Window.partitionBy("band").orderBy(F.desc("meets"), "class")
+    led = (
+        crowded.join(known, "class")
+        .withColumn("leader", F.first("class").over(foremost))
+        .where(F.col("leader") != F.col("class"))
+    )
+    tested = led.select(
+        F.least("leader", "class").alias("src"), F.greatest("leader", "class").alias("dst")
+    ).distinct().checkpoint()
     links = _confirmed(tested, classes, keyed).checkpoint()
 
     # Bands that still hold several components: all but the largest meet all others.
-    shared = band.join(led.select("band").distinct(), "band", "left_semi")
-    nodes = shared.select(F.col("class").alias("id")).distinct()
+    nodes = crowded.select(F.col("class").alias("id")).distinct()
     label = connected_components(nodes, links).select(F.col("id").alias("class"), "label")
-    placed = shared.join(label, "class").checkpoint()
+    placed = crowded.select("band", "class", "n").join(label, "class").checkpoint()
     sizes = placed.groupBy("band", "label").agg(F.count("*").alias("size"))
     by_size = Window.partitionBy("band").orderBy(F.desc("size"), "label")
     small = sizes.withColumn("place", F.row_number().over(by_size)).where("place > 1")
     few = placed.join(small.select("band", "label"), ["band", "label"], "left_semi")
+    # Similar sets differ in size by a third at most: their levels are next to each other.
+    level = F.floor(F.log("n") / math.log(100 / SIMILAR_PERCENT)).cast("int")
+    near_levels = F.explode(F.array(level - 1, level, level + 1)).alias("level")
+    close = 100 * F.least("na", "nb") >= SIMILAR_PERCENT * F.greatest("na", "nb")
+    one = few.select("band", F.col("class").alias("a"), F.col("label").alias("la"), F.col("n").alias("na"), level.alias("level"))
+    other = placed.select("band", F.col("class").alias("b"), F.col("label").alias("lb"), F.col("n").alias("nb"), near_levels)
     across = (
-        few.select("band", F.col("class").alias("a"), F.col("label").alias("la"))
-        .join(placed.select("band", F.col("class").alias("b"), F.col("label").alias("lb")), "band")
-        .where(F.col("la") != F.col("lb"))
+        one.join(other, ["band", "level"])
+        .where((F.col("la") != F.col("lb")) & close)
         .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
         .distinct()
         .join(tested, ["src", "dst"], "left_anti")

@@ -9,7 +9,8 @@ before:
 * `near` names items next to the anchor that all of them cover. A name seen once
   rules out that any of these windows repeats.
 * `whole` names everything the windows cover. Seen again, all of them repeat.
-* Only where `near` repeats and `whole` differs are windows named one by one.
+* Only where `near` repeats and `whole` differs are windows named one by one, or
+  first in shorter ranges (`step`) that are compared the same way.
 
 Starts without an anchor inside their window are rows of their own. Every step is
 exact up to 64-bit fingerprints, whatever the anchors; they only decide how many
@@ -28,7 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countwise.llm import text_arrays as ta
@@ -36,7 +37,7 @@ from countwise.session import checkpoint_root
 
 NO_ID = -(1 << 63)
 _SALT = np.uint64(0xA24BAED4963EE407)
-_ROW = "near long, whole long, doc long, part int, start int, n int, repeated boolean"
+_ROW = "near long, whole long, doc long, part int, start int, n int, lead int, repeated boolean"
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,7 @@ class Rule:
     items: Callable[[np.ndarray, np.ndarray], tuple[Items, np.ndarray]]
     anchors: Callable[[Items, np.ndarray], np.ndarray]
     keep_first: bool
+    step: int = 1
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -126,7 +128,7 @@ def _table(fields: list[tuple[str, pa.DataType]], columns: list[np.ndarray]) ->
 
 _FIELDS = [
     ("near", pa.int64()), ("whole", pa.int64()), ("doc", pa.int64()), ("part", pa.int32()),
-    ("start", pa.int32()), ("n", pa.int32()), ("repeated", pa.bool_()),
+    ("start", pa.int32()), ("n", pa.int32()), ("lead", pa.int32()), ("repeated", pa.bool_()),
 ]
 
 
@@ -144,6 +146,7 @@ def _anchor_rows(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             near, whole = np.concatenate([near, one]), np.concatenate([whole, one])
             start = np.concatenate([low, single])
             n = np.concatenate([high - low + 1, np.ones(len(single), np.int64)])
+            lead = np.concatenate([anchor - low, np.zeros(len(single), np.int64)])
             row = np.searchsorted(items.ranges, start, "right") - 1
             doc = batch.column(0).to_numpy(zero_copy_only=False)[row]
             part = batch.column(1).to_numpy(zero_copy_only=False)[row]
@@ -160,7 +163,7 @@ def _anchor_rows(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             yield _table(
                 _FIELDS,
                 [near[sent].view(np.int64), whole[sent].view(np.int64), doc[sent], part[sent],
-                 at[sent], n[sent], np.zeros(len(sent), bool)],
+                 at[sent], n[sent], lead[sent], np.zeros(len(sent), bool)],
             )
             found = order[again]
             if len(found):
@@ -169,42 +172,69 @@ def _anchor_rows(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 key = ta.mix(whole[found] + start[found].astype(np.uint64)).view(np.int64)
                 yield _table(
                     _FIELDS,
-                    [key, key, doc[found], part[found], at[found], length,
+                    [key, key, doc[found], part[found], at[found], length, lead[found],
                      np.ones(len(found), bool)],
                 )
 
     return rows
 
 
-def _window_rows(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Name the windows of the ranges listed in `spans`, one by one."""
+def _window_rows(
+    rule: Rule, step: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows for the ranges listed in `spans`, cut at every `step`-th place before their
+    anchor: `near` names what all windows of a full piece cover."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = [_FIELDS[1], *_FIELDS[2:5]]
         for batch, data, bounds in ta.slices(batches):
             items, _ = rule.items(data, bounds)
             spans = batch.column(batch.schema.get_field_index("spans"))
-            flat, row = spans.flatten(), ta.owners(spans.offsets.to_numpy() - spans.offsets[0].as_py())
-            low = flat.field("start").to_numpy().astype(np.int64)
-            n = flat.field("n").to_numpy().astype(np.int64)
-            row = np.repeat(row, n)
-            at = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
-            start = at + items.ranges[row]
-            name = ta.range_hash(items.prefix, start, start + rule.window).view(np.int64)
-            doc = batch.column(0).to_numpy(zero_copy_only=False)[row]
-            part = batch.column(1).to_numpy(zero_copy_only=False)[row]
-            yield _table(fields, [name, doc, part, at])
+            flat, offsets = spans.flatten(), spans.offsets.to_numpy()
+            low, n, lead = (
+                flat.field(name).to_numpy().astype(np.int64) for name in ("start", "n", "lead")
+            )
+            # Places count back from the anchor, so copies are cut alike.
+            first, last = (lead - n + 1) // step, lead // step
+            pieces = last - first + 1
+            span = np.repeat(np.arange(len(n)), pieces)
+            place = np.arange(len(span)) - np.repeat(np.cumsum(pieces) - pieces, pieces) + first[span]
+            row = ta.owners(offsets - offsets[0])[span]
+            anchor = (low + lead)[span] + items.ranges[row]
+            start = np.maximum(anchor - place * step - step + 1, low[span] + items.ranges[row])
+            stop = np.minimum(anchor - place * step, (low + n - 1)[span] + items.ranges[row])
+            end = anchor - place * step - step + 1 + rule.window
+            near = ta.range_hash(items.prefix, anchor - place * step, end)
+            shape = (anchor - start).astype(np.uint64) << np.uint64(32) | (stop - start).astype(np.uint64)
+            whole = ta.range_hash(items.prefix, start, stop + rule.window)
+            whole = whole + ta.mix(shape) if step > 1 else whole
+            yield _table(
+                _FIELDS,
+                [near.view(np.int64), whole.view(np.int64),
+                 batch.column(0).to_numpy(zero_copy_only=False)[row],
+                 batch.column(1).to_numpy(zero_copy_only=False)[row],
+                 start - items.ranges[row], stop - start + 1, anchor - start,
+                 np.zeros(len(row), bool)],
+            )
 
     return rows
 
 
-def _repeats(rule: Rule) -> Column:
-    """Whether a row has an earlier copy, or any copy."""
-    same = Window.partitionBy("near", "whole")
-    if rule.keep_first:
-        return F.rank().over(same.orderBy("doc", "part", "start")) > 1
+def _compared(rows: DataFrame, rule: Rule) -> DataFrame:
+    """Mark ranges whose windows all have a copy (an earlier one, with `keep_first`), and
+    the first copies of ranges that share `near` with a different one."""
+    near, same = Window.partitionBy("near"), Window.partitionBy("near", "whole")
+    rank = F.rank().over(same.orderBy("doc", "part", "start"))
     place = F.struct("doc", "part", "start")
-    return F.min(place).over(same) != F.max(place).over(same)
+    again = rank > 1 if rule.keep_first else F.min(place).over(same) != F.max(place).over(same)
+    return (
+        rows.repartition("near")
+        .withColumn("mixed", F.min("whole").over(near) != F.max("whole").over(near))
+        .withColumn("rank", rank)
+        .withColumn("repeated", F.col("repeated") | again)
+        .withColumn("single", (F.col("rank") == 1) & F.col("mixed"))
+        .where(F.col("repeated") | F.col("single"))
+        .select("doc", "part", "start", "n", "lead", "repeated", "single")
+    )
 
 
 def repeated_starts(docs: DataFrame, rule: Rule) -> DataFrame:
@@ -212,29 +242,15 @@ def repeated_starts(docs: DataFrame, rule: Rule) -> DataFrame:
     document with `spans`, a list of (start, n) ranges. `keep_first` leaves out the
     first copy (smallest id, then earliest start)."""
     checkpoint_root(docs.sparkSession)
-    rows = docs.mapInArrow(_anchor_rows(rule), _ROW).repartition("near")
-    near, same = Window.partitionBy("near"), Window.partitionBy("near", "whole")
-    first = F.rank().over(same.orderBy("doc", "part", "start")) == 1
-    marked = (
-        rows.withColumn("mixed", F.min("whole").over(near) != F.max("whole").over(near))
-        .withColumn("single", first & F.col("mixed"))
-        .withColumn("repeated", F.col("repeated") | _repeats(rule))
-        .where(F.col("repeated") | F.col("single"))
-        .select("doc", "part", "start", "n", "repeated", "single")
-        .checkpoint()
-    )
-    spans = F.collect_list(F.struct("start", "n")).alias("spans")
-    single = marked.where("single").groupBy("doc", "part").agg(spans)
-    windows = (
-        docs.join(single, ["doc", "part"])
-        .mapInArrow(_window_rows(rule), "whole long, doc long, part int, start int")
-        .withColumn("near", F.col("whole"))
-        .withColumn("repeated", _repeats(rule))
-        .where("repeated")
-        .select("doc", "part", "start", F.lit(1).alias("n"))
-    )
-    found = marked.where("repeated").select("doc", "part", "start", "n").unionByName(windows)
-    return found.groupBy("doc", "part").agg(spans)
+    marked = _compared(docs.mapInArrow(_anchor_rows(rule), _ROW), rule).checkpoint()
+    found = marked.where("repeated").select("doc", "part", "start", "n")
+    for step in sorted({rule.step, 1}, reverse=True):
+        spans = F.collect_list(F.struct("start", "n", "lead")).alias("spans")
+        open_ = marked.where("single").groupBy("doc", "part").agg(spans)
+        rows = docs.join(open_, ["doc", "part"]).mapInArrow(_window_rows(rule, step), _ROW)
+        marked = _compared(rows, rule)
+        found = found.unionByName(marked.where("repeated").select("doc", "part", "start", "n"))
+    return found.groupBy("doc", "part").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
 
 def covered(spans: pa.Array, ranges: np.ndarray, window: int) -> np.ndarray:

@@ -29,7 +29,7 @@ from countwise.sources.tables import read_table
 WINDOW_BYTES = 400
 LEVELS = 3
 LEFT, RIGHT = 16, 64  # bytes around a kept suffix's start that may decide it
-NAMED = 250  # bytes after the start in a tuple's first name
+STEP = 8  # suffixes between kept ones that are compared together before one by one
 
 
 def _byte_items(data: np.ndarray, bounds: np.ndarray) -> tuple[repeats.Items, np.ndarray]:
@@ -60,8 +60,8 @@ def kept_suffixes(items: repeats.Items, codes: np.ndarray) -> np.ndarray:
 
 
 RULE = repeats.Rule(
-    window=WINDOW_BYTES, left=LEFT, reach=NAMED, items=_byte_items, anchors=kept_suffixes,
-    keep_first=False,
+    window=WINDOW_BYTES, left=LEFT, reach=RIGHT, items=_byte_items, anchors=kept_suffixes,
+    keep_first=False, step=STEP,
 )
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20  # text handled at once in a task; one longer text is one slice
+SLICE_ROWS = 4096
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so powers have inverses modulo 2**64
 _WHITE = np.zeros(256, bool)
@@ -81,14 +82,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def slices(
     batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into rows of at most `limit` text bytes (one row at least);
-    yields the rows with their `text_bytes`."""
+    """Cut batches into rows of at most `limit` text bytes (one row at least) and
+    SLICE_ROWS rows; yields the rows with their `text_bytes`."""
     for batch in batches:
         data, bounds = text_bytes(batch.column(batch.schema.get_field_index(text)))
         row = 0
         while row < batch.num_rows:
             end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, "right")) - 1)
-            end = min(end, batch.num_rows)
+            end = min(end, row + SLICE_ROWS, batch.num_rows)
             yield (
                 batch.slice(row, end - row),
                 data[bounds[row] : bounds[end]],
