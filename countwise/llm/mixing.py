@@ -77,19 +77,20 @@ def mix_sources(
     budget: float = BUDGET,
     most: float = MOST_COPIES,
     seed: int = SEED,
-    keep: Sequence[str] = (),
+    keep_rows: bool = False,
 ) -> DataFrame:
     """How often each document goes into the mix.
 
     Returns a row per input row: the id, size (words), source_size, target (words, of
-    its source), copies and taken (copies times size), and the columns named in `keep`.
-    Null is a source of its own. A null or blank text has size 0 and takes nothing from
+    its source), copies and taken (copies times size); with `keep_rows` also row, a struct of all input
+    columns. Null is a source of its own. A null or blank text has size 0 and takes nothing from
     the target. Equal rows share a random number and may both be taken. Runs with the same seed and rows agree.
     """
     checkpoint_root(docs.sparkSession)
     draw = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"), F.hash(text_col))
+    whole_row = [F.struct("*").alias("row")] if keep_rows else []
     sized = docs.select(
-        *(F.col(c).alias(f"_kept_{c}") for c in keep),
+        *whole_row,
         F.col(id_col).alias("doc"),
         F.col(source_col).cast("string").alias("source"),
         n_words(F.col(text_col)).alias("size"),
@@ -141,7 +142,7 @@ def mix_sources(
     copies = F.col("whole") + F.col("extra").cast("long")
     return cut.unionByName(rest).select(
         F.col("doc").alias(id_col), "size", "source_size", "target", copies.alias("copies"),
-        (copies * F.col("size")).alias("taken"), *(F.col(f"_kept_{c}").alias(c) for c in keep),
+        (copies * F.col("size")).alias("taken"), *(["row"] if keep_rows else []),
     )
 
 
