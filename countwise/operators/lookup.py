@@ -65,20 +65,23 @@ def _value_bytes(t: T.DataType) -> int:
 def broadcast_if_small(
     dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
-    """``broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows and their
-    estimated size is at most ``max_bytes``, else ``dim``.
+    """``broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows of at most
+    ``max_bytes`` together, else ``dim``.
 
-    The check counts ``dim`` (stopping past the limit), so only a side of
+    One aggregation counts the rows and measures their strings, so only a side of
     proven size is ever sent whole to the executors.
     """
-    row_bytes = max(1, sum(_value_bytes(f.dataType) for f in dim.schema.fields))
-    limit = min(max_rows, max_bytes // row_bytes)
-    n = dim.limit(limit + 1).count()
-    return F.broadcast(dim) if n <= limit else dim
+    texts = [f.name for f in dim.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    row_bytes = sum(_value_bytes(f.dataType) for f in dim.schema.fields if f.name not in texts)
+    text_bytes = [F.coalesce(F.sum(F.octet_length(F.col(f"`{c}`"))), F.lit(0)) for c in texts]
+    n, *measured = dim.agg(F.count(F.lit(1)), *text_bytes).first()
+    size = n * (row_bytes + 16 * len(texts)) + sum(measured)
+    return F.broadcast(dim) if n <= max_rows and size <= max_bytes else dim
 
 
 # A key with more fact rows than this is joined on its own, by broadcast.
 DEFAULT_HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000  # the largest of them, when there are more
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
@@ -116,7 +119,7 @@ def split_skew_join(
     keys = _cols(on)
     if hot_keys is None:
         counts = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-        hot_keys = counts.where(F.col("_rows") > hot_key_rows)
+        hot_keys = counts.where(F.col("_rows") > hot_key_rows).orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
     hot = hot_keys.select(*[F.col(k).alias(f"_h_{k}") for k in keys])
     if skip_when_none and hot.isEmpty():
         return _join(fact, dim, keys, how, null_safe)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from countwise.operators.lookup import pick_per_key
+from countwise.sinks.commits import committed, numbered_folders, write_committed
 
 
 def write_report(lines: DataFrame, path: str, order: str | None = None) -> None:
@@ -47,31 +48,9 @@ def write_quarantine(clean: DataFrame, quarantined: DataFrame, clean_path: str,
 
 # --- keyed upserts ------------------------------------------------------------
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Versions of an upsert table whose write finished (``_SUCCESS`` present)."""
-    fs, root = _fs_and_path(spark, path)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
-
-
 def read_upsert_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest committed version of an upsert table, or None if there is none."""
-    versions = committed_versions(spark, path)
+    versions = committed(spark, path, "version")
     if not versions:
         return None
     return spark.read.parquet(f"{path.rstrip('/')}/version={versions[-1]}")
@@ -83,17 +62,16 @@ def upsert_latest(
     """Merge ``batch`` into the upsert table at ``path``: per key, the row with
     the largest ``order`` wins, whether it was already in the table or is new.
 
-    Each merge writes a new version folder and becomes visible only once its
-    ``_SUCCESS`` marker exists, so a stopped merge leaves the previous version
-    in force and can simply be run again; merging the same batch twice changes
+    Each merge writes a new version folder and becomes visible only once that is
+    marked as finished, so a stopped merge leaves the previous version in force
+    and can simply be run again, into another folder; merging the same batch twice changes
     nothing because the winner per key is the same.
     """
     current = read_upsert_table(spark, path)
-    versions = committed_versions(spark, path)
     merged_input = batch if current is None else current.unionByName(batch.select(*current.columns))
     values = [c for c in merged_input.columns if c not in keys]
     merged = pick_per_key(merged_input, list(keys), order, values, latest=True).select(*merged_input.columns)
-    next_version = (versions[-1] + 1) if versions else 0
+    next_version = max(numbered_folders(spark, path, "version"), default=-1) + 1
     target = f"{path.rstrip('/')}/version={next_version}"
-    merged.write.mode("overwrite").parquet(target)
+    write_committed(merged, target)
     return spark.read.parquet(target)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from countwise.functions.text import lower_words
 from countwise.operators.lookup import pick_per_key
+from countwise.sinks.commits import committed, write_committed
 
 WINDOW_HOUR = "1 hour"
 
@@ -31,21 +32,6 @@ WINDOW_HOUR = "1 hour"
 SNAPSHOT_EVERY = 20
 
 
-def _committed_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of ``<folder>/batch_id=<n>`` folders whose write finished."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 def _merged(spark: SparkSession, result_path: str, keys: Sequence[str], schema: str,
             before: int | None = None) -> DataFrame:
     """Per key, the latest row over the newest snapshot and the batches after
@@ -53,18 +39,20 @@ def _merged(spark: SparkSession, result_path: str, keys: Sequence[str], schema:
     columns = spark.createDataFrame([], schema).columns
     values = [c for c in columns if c not in keys]
     root = result_path.rstrip("/")
-    snaps = [i for i in _committed_batches(spark, f"{root}/snapshots") if before is None or i < before]
+    snaps = [i for i in committed(spark, f"{root}/snapshots", "batch_id") if before is None or i < before]
     last = snaps[-1] if snaps else -1
     parts = []
     if snaps:
         parts.append(spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{root}/snapshots")
                      .where(F.col("batch_id") == last))
-    if _committed_batches(spark, f"{root}/updates"):
+    # Only finished batches: a running query may be writing the next one.
+    done = [
+        i for i in committed(spark, f"{root}/updates", "batch_id")
+        if i > last and (before is None or i < before)
+    ]
+    if done:
         updates = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{root}/updates")
-        updates = updates.where(F.col("batch_id") > last)
-        if before is not None:
-            updates = updates.where(F.col("batch_id") < before)
-        parts.append(updates)
+        parts.append(updates.where(F.col("batch_id").isin(done)))
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -81,14 +69,14 @@ def keyed_batch_writer(
     root = result_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
+        write_committed(batch, f"{root}/updates/batch_id={batch_id}")
         if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
             spark = batch.sparkSession
-            if batch_id in _committed_batches(spark, f"{root}/snapshots"):
+            if batch_id in committed(spark, f"{root}/snapshots", "batch_id"):
                 return  # a replay: this snapshot was already committed with the same rows
             # Built from older snapshots and updates up to this batch only.
             snap = _merged(spark, root, keys, schema, before=batch_id + 1)
-            snap.write.mode("overwrite").parquet(f"{root}/snapshots/batch_id={batch_id}")
+            write_committed(snap, f"{root}/snapshots/batch_id={batch_id}")
 
     return write
 
