@@ -113,7 +113,7 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (equal - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, keyed: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """The (src, dst) pairs of classes whose full shingle sets are similar enough."""
     side = classes.select(F.col("class").alias("src"), F.col("packed").alias("p"), F.col("n").alias("np"))
     other = classes.select(F.col("class").alias("dst"), F.col("packed").alias("q"), F.col("n").alias("nq"))
@@ -122,15 +122,6 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, keyed: DataFrame) -> DataFr
         .where(100 * F.least("np", "nq") >= SIMILAR_PERCENT * F.greatest("np", "nq"))
         .where(estimated_similarity(F.col("p"), F.col("q")) >= SIMILAR_PERCENT / 100 - ESTIMATE_MARGIN)
         .select("src", "dst")
-        .checkpoint()
-    )
-    needed = likely.select(F.col("src").alias("class")).union(likely.select("dst")).distinct()
-    texts = classes.join(needed, "class", "left_semi").select("doc", "part", "class")
-    sets = (
-        keyed.join(texts, ["doc", "part"])
-        .mapInArrow(_sets, "class long, shingles array<long>")
-        .dropDuplicates(["class"])
-        .checkpoint()
     )
     both = likely.join(sets.select(F.col("class").alias("src"), F.col("shingles").alias("a")), "src").join(
         sets.select(F.col("class").alias("dst"), F.col("shingles").alias("b")), "dst"
@@ -179,7 +170,14 @@ def group_near_duplicates(
     tested = led.select(
         F.least("leader", "class").alias("src"), F.greatest("leader", "class").alias("dst")
     ).distinct().checkpoint()
-    links = _confirmed(tested, classes, keyed).checkpoint()
+    texts = classes.join(known, "class", "left_semi").select("doc", "part", "class")
+    sets = (
+        keyed.join(texts, ["doc", "part"])
+        .mapInArrow(_sets, "class long, shingles array<long>")
+        .dropDuplicates(["class"])
+        .checkpoint()
+    )
+    links = _confirmed(tested, classes, sets).checkpoint()
 
     # Bands that still hold several components: all but the largest meet all others.
     nodes = crowded.select(F.col("class").alias("id")).distinct()
@@ -202,7 +200,7 @@ def group_near_duplicates(
         .distinct()
         .join(tested, ["src", "dst"], "left_anti")
     )
-    links = links.unionByName(_confirmed(across, classes, keyed)).checkpoint()
+    links = links.unionByName(_confirmed(across, classes, sets)).checkpoint()
 
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     label = connected_components(ends, links).select(F.col("id").alias("class"), "label")
