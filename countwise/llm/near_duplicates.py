@@ -8,8 +8,10 @@ pair, and pairs far from similar are dropped there. The others are confirmed on
 
 Groups are never expanded into all pairs. Documents with equal sets become one class.
 Within a band, classes are first compared with one leader, the class that shares most
-bands, and what that links is joined into components. Only classes that still share a band but no component are compared with
-each other, so every link between components is found however large a group is.
+bands, and what that links is joined into components. Only classes that still share a band
+but no component are compared with each other: one by one in small bands, and in large ones
+block by block inside tasks, which return links and not pairs. So every link between
+components is found however large a group is.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +36,8 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_ROWS = 64, 7
 BITS, PACKED = 4, 128
 ESTIMATE_MARGIN = 0.25  # six standard errors of the estimate
+PAIRED_BAND = 8  # classes in a band that are compared as pairs; larger bands go by blocks
+BLOCK_SHINGLES, CLASS_SHINGLES = 1 << 16, 128  # a block's size; what a class counts besides its set
 
 _HASHES = BANDS * BAND_ROWS
 _PER_LONG = 64 // BITS
@@ -131,6 +136,71 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFra
     return both.where(100 * shared >= SIMILAR_PERCENT * union).select("src", "dst")
 
 
+def _incidence(codes: np.ndarray, owner: np.ndarray, rows: int, low: int, width: int) -> np.ndarray:
+    """Which of the shingles numbered from `low` on each class has, as zeros and ones."""
+    inside = (codes >= low) & (codes < low + width)
+    out = np.zeros((rows, width), np.float32)
+    out[owner[inside], codes[inside] - low] = 1
+    return out
+
+
+def _linked_across(cell: pa.Table) -> pa.Table:
+    """Compare the `few` classes of a cell with its others on full sets. Of a class's links
+    to one component, the first is returned."""
+    few = cell.column("few").combine_chunks()
+    sides = []
+    for side in (cell.filter(few), cell.filter(pc.invert(few))):
+        sets = side.column("shingles").combine_chunks()
+        size = pc.list_value_length(sets).to_numpy(zero_copy_only=False)
+        sides.append(
+            (side.column("class").to_numpy(), side.column("label").to_numpy(), size,
+             sets.flatten().to_numpy(), np.repeat(np.arange(len(size)), size))
+        )
+    (a, label_a, size_a, flat_a, owner_a), (b, label_b, size_b, flat_b, owner_b) = sides
+    common = np.intersect1d(flat_a, flat_b)
+    here_a, here_b = np.isin(flat_a, common), np.isin(flat_b, common)
+    code_a, code_b = np.searchsorted(common, flat_a[here_a]), np.searchsorted(common, flat_b[here_b])
+    shared = np.zeros((len(a), len(b)))
+    for low in range(0, len(common), 4096):
+        width = min(4096, len(common) - low)
+        shared += (
+            _incidence(code_a, owner_a[here_a], len(a), low, width)
+            @ _incidence(code_b, owner_b[here_b], len(b), low, width).T
+        )
+    union = size_a[:, None] + size_b[None, :] - shared
+    i, j = np.nonzero((100 * shared >= SIMILAR_PERCENT * union) & (label_a[:, None] != label_b[None, :]))
+    kept = np.unique(np.stack([i, label_b[j]]), axis=1, return_index=True)[1]
+    i, j = i[kept], j[kept]
+    return pa.table({"src": np.minimum(a[i], b[j]), "dst": np.maximum(a[i], b[j])})
+
+
+def _blocks(members: DataFrame, name: str) -> DataFrame:
+    """Deal classes into blocks of bounded size, together with others of their largest band."""
+    home = members.groupBy("class", "label", "n").agg(F.max(F.struct("size", "band")).alias("home"))
+    weight = F.sum(F.col("n") + CLASS_SHINGLES)
+    blocks = home.groupBy("home").agg(F.ceil(weight / BLOCK_SHINGLES).alias("blocks"))
+    slot = F.pmod(F.xxhash64("class"), F.col("blocks"))
+    return home.join(blocks, "home").select("class", "label", F.xxhash64("home.band", slot).alias(name))
+
+
+def _links_by_blocks(few: DataFrame, placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links from `few` to classes of other components that share a band with them. Blocks
+    that meet in a band form a cell, and each cell is compared in one task."""
+    met = placed.join(few.select("band").distinct(), "band", "left_semi")
+    block, other = _blocks(few, "block").checkpoint(), _blocks(met, "other").checkpoint()
+    cells = (
+        few.join(block, "class").select("band", "block").distinct()
+        .join(met.join(other, "class").select("band", "other").distinct(), "band")
+        .select("block", "other").distinct()
+        .withColumn("cell", F.xxhash64("block", "other"))
+        .checkpoint()
+    )
+    one = cells.join(block, "block").select("cell", F.lit(True).alias("few"), "class", "label")
+    two = cells.join(other, "other").select("cell", F.lit(False).alias("few"), "class", "label")
+    rows = one.unionByName(two).join(sets, "class")
+    return rows.groupBy("cell").applyInArrow(_linked_across, "src long, dst long").distinct()
+
+
 def group_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -182,17 +252,18 @@ def group_near_duplicates(
     # Bands that still hold several components: all but the largest meet all others.
     nodes = crowded.select(F.col("class").alias("id")).distinct()
     label = connected_components(nodes, links).select(F.col("id").alias("class"), "label")
-    placed = crowded.select("band", "class", "n").join(label, "class").checkpoint()
-    sizes = placed.groupBy("band", "label").agg(F.count("*").alias("size"))
-    by_size = Window.partitionBy("band").orderBy(F.desc("size"), "label")
+    placed = crowded.join(label, "class").checkpoint()
+    sizes = placed.groupBy("band", "label").agg(F.count("*").alias("members"))
+    by_size = Window.partitionBy("band").orderBy(F.desc("members"), "label")
     small = sizes.withColumn("place", F.row_number().over(by_size)).where("place > 1")
-    few = placed.join(small.select("band", "label"), ["band", "label"], "left_semi")
+    few = placed.join(small.select("band", "label"), ["band", "label"], "left_semi").checkpoint()
+    paired = F.col("size") <= PAIRED_BAND
     # Similar sets differ in size by a third at most: their levels are next to each other.
     level = F.floor(F.log("n") / math.log(100 / SIMILAR_PERCENT)).cast("int")
     near_levels = F.explode(F.array(level - 1, level, level + 1)).alias("level")
     close = 100 * F.least("na", "nb") >= SIMILAR_PERCENT * F.greatest("na", "nb")
-    one = few.select("band", F.col("class").alias("a"), F.col("label").alias("la"), F.col("n").alias("na"), level.alias("level"))
-    other = placed.select("band", F.col("class").alias("b"), F.col("label").alias("lb"), F.col("n").alias("nb"), near_levels)
+    one = few.where(paired).select("band", F.col("class").alias("a"), F.col("label").alias("la"), F.col("n").alias("na"), level.alias("level"))
+    other = placed.where(paired).select("band", F.col("class").alias("b"), F.col("label").alias("lb"), F.col("n").alias("nb"), near_levels)
     across = (
         one.join(other, ["band", "level"])
         .where((F.col("la") != F.col("lb")) & close)
@@ -200,7 +271,8 @@ def group_near_duplicates(
         .distinct()
         .join(tested, ["src", "dst"], "left_anti")
     )
-    links = links.unionByName(_confirmed(across, classes, sets)).checkpoint()
+    blocked = _links_by_blocks(few.where(~paired), placed.where(~paired), sets)
+    links = links.unionByName(_confirmed(across, classes, sets)).unionByName(blocked).checkpoint()
 
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     label = connected_components(ends, links).select(F.col("id").alias("class"), "label")
