@@ -21,6 +21,7 @@ from countwise.operators.graph import (
     undirected_edges,
 )
 from countwise.operators.lookup import pick_per_key, require_present
+from countwise.session import checkpoint_root
 from countwise.sources.tables import read_table
 from countwise.sources.text_formats import parse_name_lines
 
@@ -140,6 +141,47 @@ def hero_pagerank(hero_links: DataFrame, damping: float = 0.85) -> DataFrame:
     return ranks.select(F.col("id").alias("hero_id"), "rank")
 
 
+def hero_triangles(hero_links: DataFrame) -> DataFrame:
+    """Linked heroes, closed trios and clustering of every hero.
+
+    Each link points to its end with more links, so even a hub has few links going out and
+    the pairs tested for a third link stay few."""
+    checkpoint_root(hero_links.sparkSession)
+    entries = adjacency_entries(hero_links).where(F.col("src") != F.col("dst"))
+    links = entries.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
+    degrees = count_by(links.select(F.explode(F.array("a", "b")).alias("id")), "id", "n_linked").checkpoint()
+    ranked = links.join(degrees.select(F.col("id").alias("a"), F.col("n_linked").alias("na")), "a").join(
+        degrees.select(F.col("id").alias("b"), F.col("n_linked").alias("nb")), "b"
+    )
+    one, other = F.struct(F.col("na").alias("n"), F.col("a").alias("id")), F.struct(F.col("nb").alias("n"), F.col("b").alias("id"))
+    out = ranked.select(F.least(one, other)["id"].alias("low"), F.greatest(one, other)["id"].alias("high")).checkpoint()
+    wedges = out.select("low", F.col("high").alias("x")).join(out.select("low", F.col("high").alias("y")), "low").where(
+        F.col("x") < F.col("y")
+    )
+    closed = wedges.join(links, (F.col("x") == F.col("a")) & (F.col("y") == F.col("b")))
+    triangles = count_by(closed.select(F.explode(F.array("low", "x", "y")).alias("id")), "id", "n_triangles")
+    n, t = F.coalesce("n_linked", F.lit(0)), F.coalesce("n_triangles", F.lit(0))
+    return all_nodes(hero_links).join(degrees, "id", "left").join(triangles, "id", "left").select(
+        F.col("id").alias("hero_id"),
+        n.alias("n_linked"),
+        t.alias("n_triangles"),
+        F.when(n >= 2, t / (n * (n - 1) / 2)).alias("clustering"),
+    )
+
+
+HERO_TRIANGLES_SQL = """
+WITH e AS (SELECT hero_id AS s, unnest(co_heroes) AS d FROM hero_links),
+     l AS (SELECT DISTINCT s, d FROM (SELECT s, d FROM e UNION ALL SELECT d, s FROM e) WHERE s <> d),
+     ids AS (SELECT hero_id AS id FROM hero_links UNION SELECT d FROM e WHERE d IS NOT NULL),
+     n AS (SELECT s AS id, count(*) AS n FROM l GROUP BY s),
+     t AS (SELECT x.s AS id, count(*) AS t FROM l x JOIN l y ON x.s = y.s AND x.d < y.d
+           JOIN l z ON z.s = x.d AND z.d = y.d GROUP BY x.s)
+SELECT ids.id AS hero_id, coalesce(n, 0) AS n_linked, coalesce(t, 0) AS n_triangles,
+       CASE WHEN n >= 2 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
+FROM ids LEFT JOIN n USING (id) LEFT JOIN t USING (id)
+"""
+
+
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hero_links")
 
@@ -182,3 +224,7 @@ def hero_connected_components_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def hero_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_pagerank(_links(spark, data_dir))
+
+
+def hero_triangles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hero_triangles(_links(spark, data_dir))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from countwise.functions.text import lower_words
 from countwise.operators.aggregates import count_by, top_k_per_group
+from countwise.operators.lookup import enrich
+from countwise.session import checkpoint_root
 from countwise.sources.tables import read_table
 
 
@@ -64,6 +66,25 @@ SELECT doc_id, CAST(rank AS INTEGER) AS rank, word, n FROM r WHERE rank <= 5
 """
 
 
+def document_word_weights(book_lines: DataFrame) -> DataFrame:
+    """How typical each word is of a document: its count there times the logarithm of all
+    documents over those that hold it (TF-IDF)."""
+    checkpoint_root(book_lines.sparkSession)
+    documents = book_lines.select("doc_id").distinct().count()
+    counts = count_by(words_of_lines(book_lines, keep=["doc_id"], keep_empty=False), ["doc_id", "word"]).checkpoint()
+    spread = count_by(counts, "word", "doc_count").checkpoint()
+    weight = F.col("n") * F.log(F.lit(documents) / F.col("doc_count"))
+    return enrich(counts, spread, "word", "inner").select("doc_id", "word", "n", "doc_count", weight.alias("weight"))
+
+
+DOCUMENT_WORD_WEIGHTS_SQL = f"""
+WITH c AS (SELECT doc_id, word, count(*) AS n FROM ({WORDS_SQL}) WHERE word <> '' GROUP BY doc_id, word),
+     d AS (SELECT word, count(*) AS doc_count FROM c GROUP BY word)
+SELECT doc_id, word, n, doc_count, n * ln((SELECT count(DISTINCT doc_id) FROM book_lines) / doc_count) AS weight
+FROM c JOIN d USING (word)
+"""
+
+
 def bigram_count(book_lines: DataFrame) -> DataFrame:
     """Occurrences of adjacent non-empty word pairs within a line, ``"a b"``."""
     words = book_lines.select(lower_words("line", keep_empty=False).alias("w"))
@@ -117,3 +138,7 @@ def bigram_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverted_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return inverted_index(read_table(spark, data_dir, "book_lines"))
+
+
+def document_word_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return document_word_weights(read_table(spark, data_dir, "book_lines"))

@@ -9,7 +9,7 @@ exactly: ``tmax`` or `` TMAX`` are not ``TMAX``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countwise.functions.dates import strict_yyyymmdd, upper_month_name
@@ -263,3 +263,37 @@ def monthly_precipitation_totals_job(spark: SparkSession, data_dir: str) -> Data
 
 def station_element_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_element_coverage(_w(spark, data_dir))
+
+
+def longest_dry_spell_per_station(weather: DataFrame) -> DataFrame:
+    """Each station's longest run of consecutive days that all report no precipitation; of
+    equally long ones, the last. A day without a report ends a run."""
+    day = strict_yyyymmdd("obs_date")
+    days = (
+        _element_values(weather, "PRCP").select("station_id", day.alias("day"), "obs_value")
+        .where(F.col("day").isNotNull())
+        .groupBy("station_id", "day").agg(F.max("obs_value").alias("most"))
+        .where(F.col("most") <= 0)
+    )
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    spells = days.withColumn("run", F.unix_date("day") - place).groupBy("station_id", "run").agg(
+        F.count("*").cast("int").alias("days"), F.max("day").alias("end_date"), F.min("day").alias("start_date")
+    )
+    longest = spells.groupBy("station_id").agg(F.max(F.struct("days", "end_date", "start_date")).alias("best"))
+    return longest.select("station_id", "best.start_date", "best.end_date", "best.days")
+
+
+LONGEST_DRY_SPELL_SQL = f"""
+WITH v AS (SELECT station_id, {STRICT_DATE_SQL} AS d, obs_value FROM weather_obs
+           WHERE element = 'PRCP' AND obs_value IS NOT NULL),
+     dry AS (SELECT station_id, CAST(d AS DATE) AS d FROM v WHERE d IS NOT NULL
+             GROUP BY station_id, d HAVING max(obs_value) <= 0),
+     g AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY station_id ORDER BY d) AS INTEGER) AS run FROM dry),
+     s AS (SELECT station_id, min(d) AS start_date, max(d) AS end_date, CAST(count(*) AS INTEGER) AS days
+           FROM g GROUP BY station_id, run)
+SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY days DESC, end_date DESC) = 1
+"""
+
+
+def longest_dry_spell_per_station_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return longest_dry_spell_per_station(read_table(spark, data_dir, "weather_obs"))
