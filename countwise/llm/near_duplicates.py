@@ -174,20 +174,22 @@ def _linked_across(cell: pa.Table) -> pa.Table:
     return pa.table({"src": np.minimum(a[i], b[j]), "dst": np.maximum(a[i], b[j])})
 
 
-def _blocks(members: DataFrame, name: str) -> DataFrame:
-    """Deal classes into blocks of bounded size, together with others of their largest band."""
-    home = members.groupBy("class", "label", "n").agg(F.max(F.struct("size", "band")).alias("home"))
+def _blocks(members: DataFrame, hubs: DataFrame, name: str) -> DataFrame:
+    """Deal classes into blocks of bounded size, together with others that share a band with
+    the same hub."""
+    home = members.join(hubs, "band").groupBy("class", "label", "n").agg(F.max("hub").alias("home"))
     weight = F.sum(F.col("n") + CLASS_SHINGLES)
     blocks = home.groupBy("home").agg(F.ceil(weight / BLOCK_SHINGLES).alias("blocks"))
     slot = F.pmod(F.xxhash64("class"), F.col("blocks"))
-    return home.join(blocks, "home").select("class", "label", F.xxhash64("home.band", slot).alias(name))
+    return home.join(blocks, "home").select("class", "label", F.xxhash64("home.class", slot).alias(name))
 
 
 def _links_by_blocks(few: DataFrame, placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Links from `few` to classes of other components that share a band with them. Blocks
     that meet in a band form a cell, and each cell is compared in one task."""
     met = placed.join(few.select("band").distinct(), "band", "left_semi")
-    block, other = _blocks(few, "block").checkpoint(), _blocks(met, "other").checkpoint()
+    hubs = met.groupBy("band").agg(F.max(F.struct("meets", "class")).alias("hub")).checkpoint()
+    block, other = _blocks(few, hubs, "block").checkpoint(), _blocks(met, hubs, "other").checkpoint()
     cells = (
         few.join(block, "class").select("band", "block").distinct()
         .join(met.join(other, "class").select("band", "other").distinct(), "band")
@@ -252,7 +254,7 @@ def group_near_duplicates(
     # Bands that still hold several components: all but the largest meet all others.
     nodes = crowded.select(F.col("class").alias("id")).distinct()
     label = connected_components(nodes, links).select(F.col("id").alias("class"), "label")
-    placed = crowded.join(label, "class").checkpoint()
+    placed = crowded.join(label, "class").join(known, "class").checkpoint()
     sizes = placed.groupBy("band", "label").agg(F.count("*").alias("members"))
     by_size = Window.partitionBy("band").orderBy(F.desc("members"), "label")
     small = sizes.withColumn("place", F.row_number().over(by_size)).where("place > 1")
