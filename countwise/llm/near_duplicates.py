@@ -188,7 +188,10 @@ def _links_by_blocks(few: DataFrame, placed: DataFrame, sets: DataFrame) -> Data
     """Links from `few` to classes of other components that share a band with them. Blocks
     that meet in a band form a cell, and each cell is compared in one task."""
     met = placed.join(few.select("band").distinct(), "band", "left_semi")
-    hubs = met.groupBy("band").agg(F.max(F.struct("meets", "class")).alias("hub")).checkpoint()
+    hubs = met.groupBy("band").agg(F.max(F.struct("meets", "class")).alias("hub"))
+    # A hub that shares a band with a greater one passes its classes on to that.
+    greater = met.join(hubs, "band").groupBy(F.col("class").alias("from")).agg(F.max("hub").alias("to"))
+    hubs = hubs.join(greater, F.col("hub.class") == F.col("from")).select("band", F.col("to").alias("hub")).checkpoint()
     block, other = _blocks(few, hubs, "block").checkpoint(), _blocks(met, hubs, "other").checkpoint()
     cells = (
         few.join(block, "class").select("band", "block").distinct()
