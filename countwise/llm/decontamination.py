@@ -1,10 +1,11 @@
 """Find documents that hold benchmark items, also when these were edited.
 
-Three-word sequences of the items are seeds. Spark counts them over the whole collection,
-and of each item the rarer half is kept, so that everyday phrases start no comparison and
-an item copied very often still has seeds. Where a seed meets a document, the passage
-around it is aligned with the item by Smith-Waterman on words: changed, missing and added
-words cost a part of the score, and what follows or precedes the passage costs nothing.
+Three-word sequences of the items are seeds. Wherever one stands in a document, however
+common it is, the passage around it is compared with the item: an edited copy may have kept
+only everyday phrases. A passage that holds too few of the item's words to reach the least
+score is left at that. The others are aligned with the item by Smith-Waterman on words:
+changed, missing and added words cost a part of the score, and what follows or precedes the
+passage costs nothing.
 
 The benchmark is the query set. It is sent to the tasks in blocks of a bounded number of
 words, one pass over the documents for each, so only its own size adds passes.
@@ -28,6 +29,7 @@ BLOCK_WORDS = 2_000_000  # of benchmark text in one pass
 MIN_SCORE = 0.5  # of the score of an unchanged copy
 MISMATCH, GAP = 0.5, 0.5  # what a changed, and a missing or added word costs
 ALIGNED_TOGETHER = 256
+MET_TOGETHER = 1 << 20  # seeds of items found in documents, in one go
 
 _PLAIN = np.ones(256, bool)
 _PLAIN[list(b".,;:!?\"'()[]_-#*$%&|<>")] = False
@@ -45,11 +47,6 @@ class Items:
     item: np.ndarray
     place: np.ndarray
 
-    def only(self, keep: np.ndarray) -> Items:
-        return Items(
-            self.ids, self.words, self.ranges, self.names[keep], self.item[keep], self.place[keep]
-        )
-
 
 def plain_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes without case and punctuation, and each text's range of them."""
@@ -97,69 +94,66 @@ def _padded(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
     return np.where(inside, words[np.minimum(place, len(words) - 1)], np.uint64(0))
 
 
-def _meetings(names: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of (index into names, index of seed) with equal names."""
-    low = np.searchsorted(items.names, names, "left")
-    n = np.searchsorted(items.names, names, "right") - low
-    hit = np.flatnonzero(n)
-    n = n[hit]
-    return np.repeat(hit, n), np.repeat(low[hit] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
-
+def _shared_words(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """How many words of each item stand in its passage; no alignment scores more."""
+    row = ta.mix(np.arange(1, len(item) + 1, dtype=np.uint64))[:, None]
+    return (np.isin(item ^ row, passage ^ row) & (item != 0)).sum(1)
 
-Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-
-def _count_seeds(items: Callable[[], Items]) -> Task:
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = items()
-        names = known.names[ta.run_starts(known.names)] if len(known.names) else known.names
-        total = np.zeros(len(names), np.int64)
-        for _, data, bounds in ta.slices(batches):
-            found = _seeds(*plain_words(data, bounds))[0]
-            if len(names):
-                at = np.minimum(np.searchsorted(names, found), len(names) - 1)
-                total += np.bincount(at[names[at] == found], minlength=len(names))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names[seen].view(np.int64)), pa.array(total[seen])], names=["seed", "n"]
-        )
-
-    return rows
-
-
-def _match(items: Callable[[], Items]) -> Task:
+def _meetings(names: np.ndarray, items: Items) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of (index into names, index of seed) with equal names, a bounded number at once."""
+    low = np.searchsorted(items.names, names, "left")
+    n = np.searchsorted(items.names, names, "right") - low
+    hits = np.flatnonzero(n)
+    group = np.cumsum(n[hits]) // MET_TOGETHER
+    for hit in np.split(hits, np.flatnonzero(np.diff(group)) + 1):
+        k = n[hit]
+        yield np.repeat(hit, k), np.repeat(low[hit] - (np.cumsum(k) - k), k) + np.arange(int(k.sum()))
+
+
+def _scored(
+    known: Items, words: np.ndarray, ranges: np.ndarray, doc: np.ndarray, item: np.ndarray, begin: np.ndarray
+) -> np.ndarray:
+    """Score of each item at the place in a document where an unchanged copy would begin."""
+    length = np.diff(known.ranges)[item]
+    margin = length // 2 + 2
+    start = np.maximum(begin - margin, ranges[doc])
+    end = np.minimum(begin + length + margin, ranges[doc + 1])
+    score = np.zeros(len(doc))
+    by_length = np.argsort(length, kind="stable")
+    for k in range(0, len(doc), ALIGNED_TOGETHER):
+        some = by_length[k : k + ALIGNED_TOGETHER]
+        own = known.ranges[item[some]]
+        texts = _padded(known.words, own, own + length[some])
+        passages = _padded(words, start[some], end[some])
+        able = _shared_words(texts, passages) >= MIN_SCORE * length[some]
+        if able.any():
+            score[some[able]] = align(texts[able], passages[able]) / length[some[able]]
+    return score
+
+
+def _match(items: Callable[[], Items]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = items()
         length = np.diff(known.ranges)
         for batch, data, bounds in ta.slices(batches):
             words, ranges = plain_words(data, bounds)
-            names, doc, at = _seeds(words, ranges)
-            hit, seed = _meetings(names, known)
-            doc, item = doc[hit], known.item[seed]
-            begin = at[hit] - known.place[seed]  # where an unchanged copy would start
-            order = np.lexsort((begin, item, doc))
-            doc, item, begin = doc[order], item[order], begin[order]
-            # Seeds of one copy start close together; half an item apart, it is another.
-            step = begin // np.maximum(length[item] // 2, 1)
-            head = ta.run_starts(doc, item, step) if len(doc) else np.zeros(0, bool)
-            doc, item, begin = doc[head], item[head], begin[head]
-            margin = length[item] // 2 + 2
-            start = np.maximum(begin - margin, ranges[doc])
-            end = np.minimum(begin + length[item] + margin, ranges[doc + 1])
-            score = np.zeros(len(doc))
-            by_length = np.argsort(length[item], kind="stable")
-            for k in range(0, len(doc), ALIGNED_TOGETHER):
-                some = by_length[k : k + ALIGNED_TOGETHER]
-                own = known.ranges[item[some]]
-                score[some] = align(
-                    _padded(known.words, own, own + length[item[some]]),
-                    _padded(words, start[some], end[some]),
-                ) / length[item[some]]
-            good = score >= MIN_SCORE
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(doc[good])), pa.array(known.ids[item[good]]), pa.array(score[good])],
-                names=["doc", "item", "score"],
-            )
+            names, owner, at = _seeds(words, ranges)
+            for hit, seed in _meetings(names, known):
+                doc, item = owner[hit], known.item[seed]
+                begin = at[hit] - known.place[seed]
+                order = np.lexsort((begin, item, doc))
+                doc, item, begin = doc[order], item[order], begin[order]
+                # Seeds of one copy start close together; half an item apart, it is another.
+                step = begin // np.maximum(length[item] // 2, 1)
+                head = ta.run_starts(doc, item, step)
+                doc, item, begin = doc[head], item[head], begin[head]
+                score = _scored(known, words, ranges, doc, item, begin)
+                good = score >= MIN_SCORE
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(doc[good])), pa.array(known.ids[item[good]]), pa.array(score[good])],
+                    names=["doc", "item", "score"],
+                )
 
     return rows
 
@@ -186,22 +180,7 @@ def find_contaminated(
         part = items.where(F.col("block") == block).toArrow().combine_chunks()
         known = prepare(part["item"].to_numpy(), pa.concat_arrays(part["text"].chunks))
         shared = spark.sparkContext.broadcast(known)
-        counts = (
-            texts.mapInArrow(_count_seeds(lambda s=shared: s.value), "seed long, n long")
-            .groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-        )
-        names = counts["seed"].to_numpy().view(np.uint64)
-        order = np.argsort(names)
-        names, n = np.append(names[order], ~np.uint64(0)), np.append(counts["n"].to_numpy()[order], 0)
-        at = np.searchsorted(names[:-1], known.names)
-        often = np.where(names[at] == known.names, n[at], 0)
-        by_item = np.lexsort((often, known.item))
-        first = np.searchsorted(known.item[by_item], known.item[by_item])
-        total = np.bincount(known.item, minlength=len(known.ids))[known.item[by_item]]
-        keep = np.zeros(len(by_item), bool)
-        keep[by_item] = np.arange(len(by_item)) - first < (total + 1) // 2
-        rare = spark.sparkContext.broadcast(known.only(keep))
-        found.append(texts.mapInArrow(_match(lambda s=rare: s.value), "doc long, item long, score double"))
+        found.append(texts.mapInArrow(_match(lambda s=shared: s.value), "doc long, item long, score double"))
     if not found:
         return spark.createDataFrame([], f"{id_col} long, {item_col} long, score double")
     pairs = found[0]

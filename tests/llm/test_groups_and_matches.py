@@ -63,6 +63,20 @@ def test_edited_benchmark_items_are_found(spark):
     assert find_contaminated(spark.createDataFrame(rows, DOCS), bench.where("false")).count() == 0
 
 
+def test_copy_that_kept_only_common_phrases_is_found(spark):
+    """A fifth of the words is replaced, and every seed left stands in many other documents."""
+    rng = random.Random(11)
+    item = _words(rng, 40)
+    edited = list(item)
+    for k in (1, 4, 7, 10, 13, 16, 19, 22):
+        edited[k] = f"new{k}"
+    rows = [(1, " ".join(_words(rng, 30) + edited + _words(rng, 30)))]
+    rows += [(k, " ".join(_words(rng, 20) + item[23:] + _words(rng, 20))) for k in range(2, 30)]
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = find_contaminated(spark.createDataFrame(rows, DOCS), bench).collect()
+    assert [(r["doc_id"], r["item_id"], r["score"]) for r in got] == [(1, 7, 0.7)]
+
+
 def test_personal_data_by_form_and_context(spark):
     """All identifiers here are made up for the test."""
     rows = [(i, f"é Please call number 4111 1111 1111 {n} today or mail a.b{i}@x.org") for i, n in
