@@ -311,7 +311,7 @@ def score_likelihood(
         )
     )
     each = F.col("copies")  # rows that repeat id and text were summed up together
-    step = float(np.log10(total.n + 1.0) + np.log10(total.v + 1.0))
+    step = float(np.log10(total.n + total.v + 1.0))  # one more kind of token: the unknown
     return per_doc.select(
         F.when(F.col("doc") != repeats.NO_ID, F.col("doc")).alias(id_col),
         (F.col("tokens") / each).cast("long").alias("n_tokens"),

@@ -30,7 +30,7 @@ def test_likelihood_counts_and_prefers_known_words(spark):
     by_id = {r["doc_id"]: r for r in got}
     assert len(got) == 5
     assert (by_id[2]["n_tokens"], by_id[2]["n_known"], by_id[2]["train_tokens"]) == (4, 3, 5)
-    want = sum(math.log10((c + 1) / (6 * 5)) for c in (2, 1, 0, 1))
+    want = sum(math.log10((c + 1) / (5 + 4 + 1)) for c in (2, 1, 0, 1))  # 5 tokens of 4 kinds, and the unknown
     assert by_id[2]["base_score"] == pytest.approx(want)
     assert by_id[4]["score"] == pytest.approx(by_id[1]["score"]) and by_id[2]["score"] < by_id[1]["score"] < by_id[3]["score"] < 0
     untrained = score_likelihood(docs, F.lit(False), path).collect()
