@@ -1,8 +1,9 @@
 """Prepare a document collection for training, stage by stage.
 
 Each stage works on what the one before kept and is written as Parquet before the next one
-reads it, so a failed run can go on from the last finished stage. Documents are known by
-doc_id; rows that share one share its verdict.
+reads it, so a failed run can go on from the last finished stage. Verdicts are joined back
+by a key of doc_id and content, so rows without an id, or with the same one, are judged each
+for itself.
 """
 
 from __future__ import annotations
@@ -15,28 +16,39 @@ from countwise.session import scratch_path
 from countwise.sources.tables import read_table
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows of `docs` whose id is (left_semi) or isn't (left_anti) among `ids`; null counts
-    as an id."""
-    ids = ids.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), how)
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """`docs` with `_key`, a fingerprint of what a verdict can depend on: id, text and language."""
+    parts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("text", "lang"))
+    return docs.withColumn("_key", F.xxhash64("doc_id", *parts))
 
 
 def reject_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are very short, repeat themselves or don't read like their language."""
-    return _with_ids(docs, perplexity_rules.apply_quality_rules(docs).where("kept"), "left_semi")
+    docs = _with_keys(docs)
+    good = perplexity_rules.apply_quality_rules(docs, "_key").where("kept")
+    return docs.join(good.select("_key"), "_key", "left_semi").select(*docs.drop("_key").columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = _with_ids(docs, near_duplicates.group_near_duplicates(docs).where("kept"), "left_semi")
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    """Keep the document with the smallest id of each group of near-duplicates; no id is
+    smaller than any."""
+    docs = _with_keys(docs)
+    groups = near_duplicates.group_near_duplicates(docs, "_key").select("_key", "component_id")
+    first = F.min(F.struct("doc_id", "_key"))
+    kept = (
+        docs.select("_key", "doc_id").join(groups.distinct(), "_key")
+        .groupBy("component_id").agg(first.alias("first"))
+        .select("first._key")
+    )
+    kept = docs.join(kept, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.select(*docs.drop("_key").columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark table."""
-    found = decontamination.find_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
-    return _with_ids(docs, found, "left_anti")
+    docs = _with_keys(docs)
+    found = decontamination.find_contaminated(docs, read_table(spark, sf_dir, "benchmark"), "_key")
+    return docs.join(found.select("_key"), "_key", "left_anti").select(*docs.drop("_key").columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
