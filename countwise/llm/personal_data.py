@@ -4,7 +4,9 @@ Emails, network addresses, card and phone numbers with a known form are the seed
 words around a seed make a lexical pattern. Patterns and the identifiers they surround form
 a graph: a pattern is as reliable as its identifiers, an identifier as likely as its
 patterns. Spark passes scores along the edges for a few turns, and identifiers of unknown
-form that stand in reliable patterns are added. Everything is built-in DataFrame functions.
+form that stand in reliable patterns are added. Such an identifier is a word, or a run of
+neighbouring words with digits, as numbers are often written in groups. Everything is
+built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -33,7 +35,11 @@ _FORMS = (
 )
 _WORD = r"[^\x20\x09-\x0D]"
 _IDENTIFIER = rf"(?:(?![0-9@]){_WORD})*+[0-9@]{_WORD}*+"  # a word with a digit or an @
-_NEEDED = ("@", "[0-9]\\.[0-9]", "[0-9][ -]?[0-9]", "\\+[0-9]", "[0-9@]")
+# Neighbouring words with digits on one line; a comma or the like ends the run.
+_GROUP = rf"(?:(?![0-9@]){_WORD})*+[0-9](?:(?!@){_WORD})*+(?!@)"
+_GROUPS = rf"(?<!{_WORD}){_GROUP}(?:(?<![,;:])[\x20\x09]++{_GROUP})++"
+_GROUPED = rf"[0-9](?:(?![0-9]){_WORD})*+[\x20\x09]++(?:(?![0-9]){_WORD})*+[0-9]"
+_NEEDED = ("@", "[0-9]\\.[0-9]", "[0-9][ -]?[0-9]", "\\+[0-9]", "[0-9@]", _GROUPED)
 
 
 def _found(text: Column, kind: int, form: str) -> Column:
@@ -87,7 +93,7 @@ def _valid(kind: Column, value: Column) -> Column:
 def _located(docs: DataFrame) -> DataFrame:
     """All matches with their start and end in characters: one row each."""
     text = F.col("text")
-    arrays = [F.coalesce(_found(text, k, f), F.array()) for k, f in enumerate((*_FORMS, _IDENTIFIER))]
+    arrays = [F.coalesce(_found(text, k, f), F.array()) for k, f in enumerate((*_FORMS, _IDENTIFIER, _GROUPS))]
     rows = (
         docs.where(text.rlike("[0-9@]"))
         .select("doc", "part", F.explode(F.concat(*arrays)).alias("m"))
@@ -157,9 +163,18 @@ def _discovered(found: DataFrame) -> DataFrame:
         likely = known.groupBy("item").agg(F.avg("trust").alias("likely"))
         scored = known.join(likely, "item").withColumn("score", F.greatest(score, F.col("likely"))).drop("likely", "trust")
     good = scored.groupBy("pattern", "as_kind").agg(F.avg("score").alias("trust")).where(F.col("trust") >= RELIABLE)
-    return edges.where(F.col("kind") == len(KINDS)).join(good, "pattern").select(
-        "doc", "part", F.col("as_kind").alias("kind"), "start", "end"
-    ).distinct()
+    # A word can be found by itself and in a run: the longer one stays.
+    reached = F.max("end").over(
+        Window.partitionBy("doc", "part").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        edges.where(F.col("kind") >= len(KINDS)).join(good, "pattern")
+        .select("doc", "part", F.col("as_kind").alias("kind"), "start", "end")
+        .distinct()
+        .withColumn("reached", F.coalesce(reached, F.lit(-1)))
+        .where(F.col("reached") < F.col("end"))
+        .drop("reached")
+    )
 
 
 def find_spans(keyed: DataFrame) -> DataFrame:

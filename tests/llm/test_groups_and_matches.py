@@ -92,6 +92,19 @@ def test_personal_data_by_form_and_context(spark):
     assert masked[20] == "so call number <card> today" and masked[21] is None
 
 
+def test_numbers_in_groups_are_found_by_context(spark):
+    """All identifiers here are made up for the test."""
+    rows = [(i, f"Please call number 4111 1111 1111 {n} today") for i, n in
+            enumerate(["1111", "1129", "1137", "1145", "1152", "1160"])]
+    rows += [(20, "so call number 020 7946 0958 today"), (21, "so call number 4111 1111 1111 1112 today")]
+    rows += [(22, "it took 020 7946 0958 steps"), (23, "12 34, so call number AB12 34 567 today 5 6")]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {r["doc_id"]: r["spans"] for r in list_personal_data(docs).collect()}
+    assert [got[k] for k in range(20, 24)] == ["card:15:28", "card:15:34", "", "card:22:33"]
+    masked = {r["doc_id"]: r["text"] for r in mask_personal_data(docs).collect()}
+    assert masked[20] == "so call number <card> today"
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
