@@ -4,7 +4,8 @@ Every block element becomes a row of numbers: its tag, the words in its class, i
 the same for its ancestors, how dense its text and links are, its depth and its place among
 its siblings. The trees estimate how likely an element belongs to the article. A page is
 then decided as a whole: dropping an element drops all inside it, and of all choices that
-respect this, the one with the best sum of log odds is taken.
+respect this, the one with the best sum of log odds is taken. Text that stands directly in
+the body is judged the same way: each run of it between blocks counts as an element.
 
 The trees are trained on pages built here from common layouts, whose parts are known.
 """
@@ -27,6 +28,7 @@ from countwise.llm import boosting
 from countwise.sources.tables import read_table
 
 TRAINING_PAGES = 400
+LOOSE_SHARE = 4  # one page in so many is added whose article has no element of its own
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -88,13 +90,23 @@ def parse(source: str) -> Page:
     stack = [("html", 0)]
     pieces: list[str] = []
     in_link, done = 0, 0
+    loose_label = None
 
     def close_block() -> None:
+        nonlocal loose_label
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            page.texts.append((stack[-1][1], text))
-            element = page.elements[stack[-1][1]]
+            at, root = stack[-1][1], page.elements[0]
+            if at == 0:
+                at = len(page.elements)
+                page.elements.append(
+                    Element(0, 0, 1, root.children, False, False, loose_label, links=root.links)
+                )
+                root.children += 1
+                root.links, loose_label = 0, None
+            page.texts.append((at, text))
+            element = page.elements[at]
             element.own += len(text)
             element.stops += text.count(".") + text.count(",")
 
@@ -112,6 +124,8 @@ def parse(source: str) -> Page:
             in_link = 0 if token["end"] else 1
         elif tag == "br":
             pieces.append(" ")
+        elif tag == "span" and len(stack) == 1 and token["attrs"]:
+            loose_label = next((x[2] for x in _ATTRIBUTE.finditer(token["attrs"]) if x[1] == "part"), loose_label)
         if tag not in _GROUP or tag in ("html", "body"):
             continue
         close_block()
@@ -182,11 +196,13 @@ def chosen_text(page: Page, score: np.ndarray) -> str:
     kept[0] = True
     for k in range(1, len(kept)):
         kept[k] &= kept[page.elements[k].parent]
-    return "\n\n".join(text for k, text in page.texts if kept[k] and (k or odds.size == 1))
+    plain = not any(e.group for e in page.elements)  # no block at all
+    return "\n\n".join(text for k, text in page.texts if kept[k] or plain)
 
 
-def _training_page(rng: random.Random) -> str:
-    """A made-up page; `part="keep"` and `part="drop"` mark what a reader would say."""
+def _training_page(rng: random.Random, loose: bool = False) -> str:
+    """A made-up page; `part="keep"` and `part="drop"` mark what a reader would say. The
+    article of a `loose` one stands directly in the body."""
 
     def words(low: int, high: int) -> str:
         text = " ".join("x" * rng.randint(2, 9) for _ in range(rng.randint(low, high)))
@@ -229,9 +245,18 @@ def _training_page(rng: random.Random) -> str:
         box("footer footer div", "footer site-footer copyright legal", "&copy; " + words(2, 30) + rng.choice(["", links(3)]), "drop"),
         rng.choice(around),
     ]
+    if loose:
+        article = "".join(
+            f'<span part="keep">{"<br><br>".join(words(2, 80) for _ in range(rng.randint(1, 6)))}</span>'
+            + rng.choice(["", f'<p part="keep">{words(2, 60)}</p>', f'<h2 part="keep">{words(2, 7)}</h2>'])
+            for _ in range(rng.randint(1, 4))
+        )
+        bar = " | ".join(f'<a href="#">{words(1, 3)}</a>' for _ in range(rng.randint(2, 8)))
+        around.append(f'<span part="drop">{bar}</span><hr part="drop">')
+        behind.append(f'<hr part="drop"><span part="drop">{rng.choice([bar, "&copy; " + words(1, 6)])}</span>')
     parts = [x for x in around if rng.random() < 0.5] + [article] + [x for x in behind if rng.random() < 0.6]
     page = "".join(parts)
-    return f"<html><body>{page if rng.random() < 0.6 else f'<div class=wrapper>{page}</div>'}</body></html>"
+    return f"<html><body>{page if loose or rng.random() < 0.6 else f'<div class=wrapper>{page}</div>'}</body></html>"
 
 
 @cache
@@ -239,8 +264,8 @@ def trained_trees(pages: int = TRAINING_PAGES, seed: int = 5) -> boosting.Forest
     """Trees fitted on made-up pages, the same in every process."""
     rng = random.Random(seed)
     rows, target = [], []
-    for _ in range(pages):
-        page = parse(_training_page(rng))
+    for k in range(pages + pages // LOOSE_SHARE):
+        page = parse(_training_page(rng, loose=k >= pages))
         keep = [True]
         for e in page.elements[1:]:
             keep.append(keep[e.parent] if e.label is None else e.label == "keep")

@@ -76,3 +76,22 @@ def test_page_text(spark):
     got = {r["page_id"]: r["text"] for r in extract_main_text(pages, keep=("page_id",)).collect()}
     assert {k: got[k] for k in range(5)} == {k: want[k] for k in range(5)}
     assert sum(got[k] == want[k] for k in want) >= 0.95 * len(want)
+
+
+def test_text_directly_in_the_body(spark):
+    """Pages made up for the test, the generated ones with a seed not trained on."""
+    rng, prose = random.Random(78), "The river rose in the night, and by noon the bridge was closed. " * 4
+    menu = '<div class="menu"><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></div>'
+    rows = [(0, f"<body>{menu}{prose}<br><br>{prose}</body>"), (1, f"<body>{menu}</div>{prose}<div class=footer>x</div></body>")]
+    want = {0: " ".join((prose * 2).split()), 1: prose.strip()}
+    for k in range(10, 60):
+        source = _training_page(rng, loose=True)
+        page, keep = parse(source), [False]
+        for e in page.elements[1:]:
+            keep.append(keep[e.parent] if e.label is None else e.label == "keep")
+        rows.append((k, source))
+        want[k] = "\n\n".join(text for e, text in page.texts if keep[e])
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    got = {r["page_id"]: r["text"] for r in extract_main_text(pages, keep=("page_id",)).collect()}
+    assert (got[0], got[1]) == (want[0], want[1])
+    assert sum(got[k] == want[k] for k in want) >= 0.95 * len(want)
