@@ -3,15 +3,16 @@
 Each document's set of 5-word shingles gets 448 minimum hashes. They meet in 64 bands of
 seven, which bring two sets of similarity 0.75 together in at least one band except once in
 about 10,000 pairs, and rarely two that only share a passage. Four bits of each of the first
-128 minima stay in the packed signature; counting equal bits and correcting for those equal by chance estimates the similarity of a candidate
-pair, and pairs far from similar are dropped there. The others are confirmed on full sets.
+128 minima stay in the packed signature; counting equal bits and correcting for those equal
+by chance estimates the similarity of a candidate pair, and pairs far from similar are
+dropped there. The others are confirmed on full sets.
 
 Groups are never expanded into all pairs. Documents with equal sets become one class.
 Within a band, classes are first compared with one leader, the class that shares most
-bands, and what that links is joined into components. Only classes that still share a band
-but no component are compared with each other: one by one in small bands, and in large ones
-block by block inside tasks, which return links and not pairs. So every link between
-components is found however large a group is.
+bands, and what that links is joined into components. Classes of bands that still hold
+several components then meet over their rarest shingles: two sets can only be similar
+enough if they share one of a few that the fewest classes have. Thousands of copies that
+each have enough words of their own never meet there, and no link is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +36,7 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_ROWS = 64, 7
 BITS, PACKED = 4, 128
 ESTIMATE_MARGIN = 0.25  # six standard errors of the estimate
-PAIRED_BAND = 8  # classes in a band that are compared as pairs; larger bands go by blocks
-BLOCK_SHINGLES, CLASS_SHINGLES = 1 << 16, 128  # a block's size; what a class counts besides its set
+LEVEL = 1.05  # set sizes within this ratio meet at one level
 
 _HASHES = BANDS * BAND_ROWS
 _PER_LONG = 64 // BITS
@@ -136,74 +135,62 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFra
     return both.where(100 * shared >= SIMILAR_PERCENT * union).select("src", "dst")
 
 
-def _incidence(codes: np.ndarray, owner: np.ndarray, rows: int, low: int, width: int) -> np.ndarray:
-    """Which of the shingles numbered from `low` on each class has, as zeros and ones."""
-    inside = (codes >= low) & (codes < low + width)
-    out = np.zeros((rows, width), np.float32)
-    out[owner[inside], codes[inside] - low] = 1
-    return out
-
-
-def _linked_across(cell: pa.Table) -> pa.Table:
-    """Compare the `few` classes of a cell with its others on full sets. Of a class's links
-    to one component, the first is returned."""
-    few = cell.column("few").combine_chunks()
-    sides = []
-    for side in (cell.filter(few), cell.filter(pc.invert(few))):
-        sets = side.column("shingles").combine_chunks()
-        size = pc.list_value_length(sets).to_numpy(zero_copy_only=False)
-        sides.append(
-            (side.column("class").to_numpy(), side.column("label").to_numpy(), size,
-             sets.flatten().to_numpy(), np.repeat(np.arange(len(size)), size))
-        )
-    (a, label_a, size_a, flat_a, owner_a), (b, label_b, size_b, flat_b, owner_b) = sides
-    common = np.intersect1d(flat_a, flat_b)
-    here_a, here_b = np.isin(flat_a, common), np.isin(flat_b, common)
-    code_a, code_b = np.searchsorted(common, flat_a[here_a]), np.searchsorted(common, flat_b[here_b])
-    shared = np.zeros((len(a), len(b)))
-    for low in range(0, len(common), 4096):
-        width = min(4096, len(common) - low)
-        shared += (
-            _incidence(code_a, owner_a[here_a], len(a), low, width)
-            @ _incidence(code_b, owner_b[here_b], len(b), low, width).T
-        )
-    union = size_a[:, None] + size_b[None, :] - shared
-    i, j = np.nonzero((100 * shared >= SIMILAR_PERCENT * union) & (label_a[:, None] != label_b[None, :]))
-    kept = np.unique(np.stack([i, label_b[j]]), axis=1, return_index=True)[1]
-    i, j = i[kept], j[kept]
-    return pa.table({"src": np.minimum(a[i], b[j]), "dst": np.maximum(a[i], b[j])})
-
-
-def _blocks(members: DataFrame, hubs: DataFrame, name: str) -> DataFrame:
-    """Deal classes into blocks of bounded size, together with others that share a band with
-    the same hub."""
-    home = members.join(hubs, "band").groupBy("class", "label", "n").agg(F.max("hub").alias("home"))
-    weight = F.sum(F.col("n") + CLASS_SHINGLES)
-    blocks = home.groupBy("home").agg(F.ceil(weight / BLOCK_SHINGLES).alias("blocks"))
-    slot = F.pmod(F.xxhash64("class"), F.col("blocks"))
-    return home.join(blocks, "home").select("class", "label", F.xxhash64("home.class", slot).alias(name))
-
-
-def _links_by_blocks(few: DataFrame, placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links from `few` to classes of other components that share a band with them. Blocks
-    that meet in a band form a cell, and each cell is compared in one task."""
-    met = placed.join(few.select("band").distinct(), "band", "left_semi")
-    hubs = met.groupBy("band").agg(F.max(F.struct("meets", "class")).alias("hub"))
-    # A hub that shares a band with a greater one passes its classes on to that.
-    greater = met.join(hubs, "band").groupBy(F.col("class").alias("from")).agg(F.max("hub").alias("to"))
-    hubs = hubs.join(greater, F.col("hub.class") == F.col("from")).select("band", F.col("to").alias("hub")).checkpoint()
-    block, other = _blocks(few, hubs, "block").checkpoint(), _blocks(met, hubs, "other").checkpoint()
-    cells = (
-        few.join(block, "class").select("band", "block").distinct()
-        .join(met.join(other, "class").select("band", "other").distinct(), "band")
-        .select("block", "other").distinct()
-        .withColumn("cell", F.xxhash64("block", "other"))
-        .checkpoint()
+def _rare_shingles(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each class the shingles that other components have too, rarest first, as far as a
+    similar set could make do without those before: `rank` counts all rarer shingles."""
+    entries = sets.join(classes, "class").select("class", "label", "members", "n", F.explode("shingles").alias("shingle"))
+    across = (
+        entries.groupBy("shingle")
+        .agg(F.count("*").alias("often"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("low < high").select("shingle", "often")
+    )
+    own = F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("own")
+    ranked = entries.join(across, "shingle").groupBy("class", "label", "members", "n").agg(own)
+    before = F.col("n") - F.size("own")
+    used = F.floor(F.col("n") * (100 - SIMILAR_PERCENT) / 100) + 1 - before
+    return (
+        ranked.withColumn("before", before).where(used > 0)
+        .select("class", "label", "members", "n", "before", F.posexplode(F.slice("own", 1, used.cast("int"))).alias("at", "entry"))
+        .select("class", "label", "members", "n", "entry.shingle", (F.col("before") + F.col("at")).alias("rank"))
+    )
+
+
+def _level(n: Column) -> Column:
+    return F.floor(F.log(n) / math.log(LEVEL)).cast("int")
+
+
+def _pairs_across(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of classes of different components, among them all that are similar enough.
+
+    Two such sets have s / (100 + s) of their sizes together in common, with s percent of their
+    union. Whatever the order of shingles, the first that both have leaves that many to come
+    in each. The smaller set of a pair meets the larger ones at the level of its own size."""
+    rare = _rare_shingles(classes, sets).checkpoint()
+    largest = rare.groupBy("shingle").agg(F.max(F.struct("members", "label")).alias("most"))
+    rare = rare.join(largest, "shingle").withColumn("main", F.col("label") == F.col("most.label"))
+    left = F.col("n") - F.col("rank")
+    share = SIMILAR_PERCENT / (100 + SIMILAR_PERCENT)
+    # The largest component that has a shingle only meets the others there, not itself.
+    parts = F.when(F.col("main"), F.array(F.lit(1))).otherwise(F.array(F.lit(0), F.lit(1)))
+    small = rare.where(left >= 2 * share * F.col("n") - 1e-6).select(
+        "shingle", _level(F.col("n")).alias("level"), F.explode(parts).alias("part"),
+        F.col("class").alias("a"), F.col("label").alias("label_a"), F.col("n").alias("na"), left.alias("left_a"),
+    )
+    low = F.greatest(F.col("n") * SIMILAR_PERCENT / 100, F.lit(1))
+    high = F.least(F.col("n"), left / share - F.col("n")) + 1e-6
+    levels = F.explode(F.sequence(_level(low - 1e-6), _level(high))).alias("level")
+    large = rare.where(high >= low).select(
+        "shingle", levels, F.when(F.col("main"), 0).otherwise(1).alias("part"),
+        F.col("class").alias("b"), F.col("label").alias("label_b"), F.col("n").alias("nb"), left.alias("left_b"),
+    )
+    needed = SIMILAR_PERCENT * (F.col("na") + F.col("nb"))
+    enough = (100 + SIMILAR_PERCENT) * F.least("left_a", "left_b") >= needed
+    return (
+        small.join(large, ["shingle", "level", "part"])
+        .where((F.col("label_a") != F.col("label_b")) & (F.col("na") <= F.col("nb")) & enough)
+        .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+        .distinct()
     )
-    one = cells.join(block, "block").select("cell", F.lit(True).alias("few"), "class", "label")
-    two = cells.join(other, "other").select("cell", F.lit(False).alias("few"), "class", "label")
-    rows = one.unionByName(two).join(sets, "class")
-    return rows.groupBy("cell").applyInArrow(_linked_across, "src long, dst long").distinct()
 
 
 def group_near_duplicates(
@@ -254,30 +241,17 @@ def group_near_duplicates(
     )
     links = _confirmed(tested, classes, sets).checkpoint()
 
-    # Bands that still hold several components: all but the largest meet all others.
+    # Bands that still hold several components: their classes may have links across.
     nodes = crowded.select(F.col("class").alias("id")).distinct()
-    label = connected_components(nodes, links).select(F.col("id").alias("class"), "label")
-    placed = crowded.join(label, "class").join(known, "class").checkpoint()
-    sizes = placed.groupBy("band", "label").agg(F.count("*").alias("members"))
-    by_size = Window.partitionBy("band").orderBy(F.desc("members"), "label")
-    small = sizes.withColumn("place", F.row_number().over(by_size)).where("place > 1")
-    few = placed.join(small.select("band", "label"), ["band", "label"], "left_semi").checkpoint()
-    paired = F.col("size") <= PAIRED_BAND
-    # Similar sets differ in size by a third at most: their levels are next to each other.
-    level = F.floor(F.log("n") / math.log(100 / SIMILAR_PERCENT)).cast("int")
-    near_levels = F.explode(F.array(level - 1, level, level + 1)).alias("level")
-    close = 100 * F.least("na", "nb") >= SIMILAR_PERCENT * F.greatest("na", "nb")
-    one = few.where(paired).select("band", F.col("class").alias("a"), F.col("label").alias("la"), F.col("n").alias("na"), level.alias("level"))
-    other = placed.where(paired).select("band", F.col("class").alias("b"), F.col("label").alias("lb"), F.col("n").alias("nb"), near_levels)
-    across = (
-        one.join(other, ["band", "level"])
-        .where((F.col("la") != F.col("lb")) & close)
-        .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
-        .distinct()
-        .join(tested, ["src", "dst"], "left_anti")
+    label = connected_components(nodes, links).select(F.col("id").alias("class"), "label").checkpoint()
+    split = (
+        crowded.join(label, "class").groupBy("band")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     )
-    blocked = _links_by_blocks(few.where(~paired), placed.where(~paired), sets)
-    links = links.unionByName(_confirmed(across, classes, sets)).unionByName(blocked).checkpoint()
+    open_ = crowded.join(split, "band", "left_semi").select("class", "n").distinct()
+    members = label.groupBy("label").agg(F.count("*").alias("members"))
+    across = _pairs_across(open_.join(label, "class").join(members, "label").checkpoint(), sets)
+    links = links.unionByName(_confirmed(across, classes, sets)).checkpoint()
 
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     label = connected_components(ends, links).select(F.col("id").alias("class"), "label")

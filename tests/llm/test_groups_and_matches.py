@@ -26,6 +26,25 @@ def test_groups_match_a_comparison_of_all_sets(spark):
         rows.append((i, " ".join(words)))
     rows += [(504, rows[5][1]), (None, rows[8][1])]
 
+    _assert_groups(spark, rows)
+
+
+def test_large_group_of_loosely_alike_texts(spark):
+    """Hundreds of edits of one text: most pairs have a similarity of 0.5 to 0.75, some more."""
+    rng = random.Random(12)
+    base, rows = _words(rng, 90), []
+    for i in range(400):
+        words = list(base)
+        for _ in range(rng.choice([0, 1, 1, 2, 3, 3, 4, 5])):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 2)] = [f"edit{rng.random()}"]
+        rows.append((i, " ".join(words)))
+    _assert_groups(spark, rows)
+
+
+def _assert_groups(spark, rows):
+    """Compare with links between all pairs of full sets."""
+
     def shingles(text):
         w = (text or "").lower().split()
         return {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
@@ -36,7 +55,7 @@ def test_groups_match_a_comparison_of_all_sets(spark):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 old, new = group[a], group[b]
-                group = [new if g == old else g for g in group]
+                group = [new if g == old else g for g in group] if old != new else group
     order = [-1 if i is None else i for i, _ in rows]
     smallest = {g: min(o for o, h in zip(order, group, strict=True) if h == g) for g in group}
     want = {(o, len(s), smallest[g]) for o, s, g in zip(order, sets, group, strict=True)}
