@@ -52,11 +52,6 @@ def repeated_word_mask(names: np.ndarray, ranges: np.ndarray, n: int = 3) -> np.
     return np.cumsum(mask[:-1]) > 0
 
 
-def symbol_counts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How many characters of SYMBOLS each document has."""
-    return _sums(_kind[data] == 1, bounds)
-
-
 def text_counts(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     """Counts for each document, by name."""
     docs = len(bounds) - 1
@@ -81,7 +76,7 @@ def text_counts(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(data == 10)
     line_start = np.union1d(bounds[:-1], breaks + 1)
     line_start = line_start[line_start < len(data)]
-    line_end = np.append(line_start[1:], len(data))
+    line_end = np.append(line_start[1:], len(data))[: len(line_start)]
     owner = np.searchsorted(bounds, line_start, "right") - 1
     closed = (line_end > line_start) & (data[line_end - 1] == 10)
     full = np.searchsorted(start, line_start) < np.searchsorted(start, line_end)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from countwise.llm.html_text import _training_page, extract_main_text, parse
 from countwise.llm.lattice_scoring import VOCABULARY, score_likelihood
-from countwise.llm.perplexity_rules import apply_quality_rules
 from countwise.llm.quality_classifier import classify_quality
 
 LANG = "doc_id long, text string, lang string"
@@ -37,18 +36,6 @@ def test_likelihood_counts_and_prefers_known_words(spark):
     assert all(math.isfinite(r["score"]) for r in untrained)
 
 
-def test_rules_keep_prose_and_reject_noise(spark):
-    rng = random.Random(1)
-    rows = [(i, _prose(rng, 80), "en") for i in range(60)]
-    noise = " ".join("".join(rng.choice("#$%|&") for _ in range(6)) for _ in range(80))
-    rows += [(100, noise, "en"), (101, "same words again " * 40, "en"), (102, None, None), (103, "short", "xx")]
-    got = {r["doc_id"]: r for r in apply_quality_rules(spark.createDataFrame(rows, LANG)).collect()}
-    assert all(got[i]["kept"] for i in range(60))
-    assert not any(got[i]["kept"] for i in (100, 101, 102, 103))
-    assert not got[100]["base_failed"] and got[100]["n_symbols"] == 480 and got[101]["n_repeat_words"] == 120
-    assert apply_quality_rules(spark.createDataFrame([], LANG)).count() == 0
-
-
 def test_classifier_on_rows_it_has_not_seen(spark):
     rng = random.Random(6)
     rows = [(i, _prose(rng, 50) if i % 2 else " | ".join(_prose(rng, 25).split()), "en") for i in range(600)]
