@@ -220,8 +220,9 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     as in <email>. Where pieces overlap, the later one covers what the earlier left."""
     keys = repeats.keyed(docs, id_col, text_col).columns[:2]
     text = F.coalesce(F.col(text_col), F.lit(""))
+    doc, part, found = (repeats.unused_name(docs, name) for name in ("_doc", "_part", "_spans"))
     tagged = docs.withColumns({
-        "_doc": F.coalesce(F.col(id_col).cast("long"), F.lit(repeats.NO_ID)), "_part": F.hash(text),
+        doc: F.coalesce(F.col(id_col).cast("long"), F.lit(repeats.NO_ID)), part: F.hash(text),
     })
     reached = F.max("end").over(
         Window.partitionBy(*keys).orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
@@ -230,11 +231,11 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         find_spans(repeats.keyed(docs, id_col, text_col))
         .withColumn("from", F.greatest("start", F.coalesce(reached, F.lit(0))))
         .where(F.col("from") < F.col("end"))
-        .groupBy(F.col("doc").alias("_doc"), F.col("part").alias("_part"))
-        .agg(F.array_sort(F.collect_list(F.struct("from", "end", "kind"))).alias("_spans"))
+        .groupBy(F.col("doc").alias(doc), F.col("part").alias(part))
+        .agg(F.array_sort(F.collect_list(F.struct("from", "end", "kind"))).alias(found))
     )
     kinds = F.array(*(F.lit(f"<{name}>") for name in KINDS))
-    value, all_spans = F.col(text_col), F.col("_spans")
+    value, all_spans = F.col(text_col), F.col(found)
 
     def piece(s: Column, i: Column) -> Column:
         last = F.when(i == 0, 0).otherwise(F.get(all_spans, i - 1)["end"]).cast("int")
@@ -243,7 +244,7 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rest = F.substring(value, F.element_at(all_spans, -1)["end"].cast("int") + 1, F.length(value))
     masked = F.concat(F.concat_ws("", F.transform(all_spans, piece)), rest)
     return (
-        tagged.join(spans, ["_doc", "_part"], "left")
+        tagged.join(spans, [doc, part], "left")
         .withColumn(text_col, F.when(all_spans.isNotNull(), masked).otherwise(value))
         .select(*docs.columns)
     )

@@ -64,6 +64,14 @@ class Rule:
     step: int = 1
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """`name`, with underscores before it until no column is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Columns doc, part and text: what tells documents apart, never null."""
     text = F.coalesce(F.col(text_col), F.lit(""))

@@ -31,3 +31,19 @@ def test_rows_with_one_id_are_judged_each_for_itself(spark, scratch, doc_id):
     near = [(doc_id, copied, "en"), (doc_id, f"{copied} end", "en"), (9, f"{copied} last", "en")]
     kept = left(corpus.keep_one_of_each_group, *near, (doc_id, clean, "en"))
     assert len(kept) == 2 and clean in kept and f"{copied} last" not in kept
+
+
+def test_all_stages_on_odd_rows_and_extra_columns(spark, scratch):
+    """The mail address is made up for the test."""
+    schema = "doc_id long, text string, lang string, source string, n_chars long, _key int, copy int, _doc int, row int"
+    spark.createDataFrame([(1, _text(900, 30)), (2, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(k, _text(k) + " to ann@example.org", "en", "a" if k % 3 else None, 5, k, 1, 2, 3) for k in range(60)]
+    rows += [rows[4], (None, _text(70), "en", "b", None, 8, 1, 2, 3), (80, None, None, None, None, 8, 1, 2, 3), (81, "", "en", "a", 0, 8, 1, 2, 3)]
+    docs = spark.createDataFrame(rows, schema)
+    for table in (docs.where("false"), docs):
+        for k, (_, stage) in enumerate(corpus.STAGES):
+            table = stage(spark, table, scratch)
+            assert table.columns == docs.columns + (["_copy"] if k == 4 else [])
+    left = table.collect()
+    assert {r["_key"] for r in left} <= set(range(60)) and len(left) > 50
+    assert all(r["text"].endswith(" to <email>") and r["n_chars"] == len(r["text"]) for r in left if r["_key"] != 8)
