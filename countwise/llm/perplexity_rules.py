@@ -57,12 +57,16 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _unpack(batch: pa.RecordBatch, row: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Ids, bytes and bounds of a slice's documents."""
+def _unpack(batch: pa.RecordBatch, row: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids, bytes and bounds of a slice's documents, in pieces that are cheap to work on."""
     docs, bounds, texts = (batch.column(name)[row] for name in ("docs", "bounds", "texts"))
-    bounds = bounds.values.to_numpy()
+    docs, bounds = docs.values, bounds.values.to_numpy()
     data = pa.decompress(texts.as_buffer(), int(bounds[-1]), codec="zstd") if bounds[-1] else b""
-    return docs.values, np.frombuffer(data, np.uint8), bounds
+    data, low = np.frombuffer(data, np.uint8), 0
+    while low < len(docs):
+        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + ta.SLICE_BYTES, "right")) - 1)
+        yield docs[low:high], data[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low]
+        low = high
 
 
 def sequences(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,11 +86,13 @@ def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct sequences of each slice, with how many of its documents have them."""
     for batch in batches:
         for row in range(batch.num_rows):
-            _, data, bounds = _unpack(batch, row)
-            code, ranges = sequences(data, bounds)
-            known = np.unique(code)
-            pairs = np.unique(ta.owners(ranges) * len(known) + np.searchsorted(known, code))
-            n = np.bincount(pairs % max(len(known), 1), minlength=len(known))
+            found = []
+            for _, data, bounds in _unpack(batch, row):
+                code, ranges = sequences(data, bounds)
+                known = np.unique(code)
+                pairs = np.unique(ta.owners(ranges) * len(known) + np.searchsorted(known, code))
+                found.append(known[pairs % max(len(known), 1)])
+            known, n = np.unique(np.concatenate(found), return_counts=True)
             block = np.full(len(known), batch.column(batch.schema.get_field_index("block"))[row].as_py())
             lang = pa.array([batch.column(0)[row].as_py()] * len(known), pa.string())
             yield pa.RecordBatch.from_arrays(
@@ -140,23 +146,22 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Form counts and both perplexities of each document of a slice."""
     for batch in batches:
         for row in range(batch.num_rows):
-            doc, data, bounds = _unpack(batch, row)
             model = batch.column(batch.schema.get_field_index("model"))[row].values
             codes, bits = (model.field(k).to_numpy() if model else np.zeros(0) for k in (0, 1))
             order = np.argsort(codes)
-            codes, bits = codes[order], bits[order]
-            code, ranges = sequences(data, bounds)
-            each = bits[np.searchsorted(codes, code)].astype(np.float64)
-            total = np.diff(np.append(0, np.cumsum(each))[ranges])
-            stats = document_stats.text_counts(data, bounds)
-            n, words = np.diff(ranges), stats["n_words"]
-            none = (n == 0) | (words == 0)
-            yield pa.RecordBatch.from_arrays(
-                [doc, pa.array([batch.column(0)[row].as_py()] * len(doc), pa.string()),
-                 pa.array(total / np.maximum(n, 1), mask=none), pa.array(total / np.maximum(words, 1), mask=none),
-                 *(pa.array(stats[k].astype(np.int64)) for k in _COUNTS)],
-                names=["doc", "lang", "bits", "word_bits", *_COUNTS],
-            )
+            codes, bits = codes[order], bits[order].astype(np.float64)
+            for doc, data, bounds in _unpack(batch, row):
+                code, ranges = sequences(data, bounds)
+                total = np.diff(np.append(0, np.cumsum(bits[np.searchsorted(codes, code)]))[ranges])
+                stats = document_stats.text_counts(data, bounds)
+                n, words = np.diff(ranges), stats["n_words"]
+                none = (n == 0) | (words == 0)
+                yield pa.RecordBatch.from_arrays(
+                    [doc, pa.array([batch.column(0)[row].as_py()] * len(doc), pa.string()),
+                     pa.array(total / np.maximum(n, 1), mask=none), pa.array(total / np.maximum(words, 1), mask=none),
+                     *(pa.array(stats[k].astype(np.int64)) for k in _COUNTS)],
+                    names=["doc", "lang", "bits", "word_bits", *_COUNTS],
+                )
 
 
 def _band(name: str) -> Column:
