@@ -169,14 +169,29 @@ def hourly_rating_updates(ratings: DataFrame) -> DataFrame:
 def late_windowed_counts(ratings: DataFrame, lateness: str = "6 hours") -> DataFrame:
     """Hourly counts with a lateness limit, for output mode ``append``.
 
-    After each micro-batch the watermark moves to the latest rating time seen
-    minus ``lateness``; an hour is emitted once, when the watermark passes its
-    end, and its state is then dropped. A row is dropped as too late when its
-    hour had already been closed by the watermark in force at the start of the
-    previous batch (Spark tests late rows against that watermark so that
-    chained stateful steps agree), so every count is final when emitted."""
+    After each run the watermark stands at the latest rating time seen minus
+    ``lateness``; an hour is emitted once, when the watermark passes its end, and its
+    state is then dropped. A row is dropped as too late when its hour was final before
+    the run that reads it, so every count is final when emitted. Files that arrive
+    together must be read in one micro-batch: within a run Spark judges a batch by the
+    watermark before the last one."""
     timed = ratings.where(F.col("rated_at").isNotNull()).withColumn("_t", _event_time("rated_at"))
     agg = timed.withWatermark("_t", lateness).groupBy(F.window("_t", WINDOW_HOUR)).agg(
         F.count(F.lit(1)).alias("n")
     )
-    return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n")
+    return agg.select(F.col("window.start").alias("window_start"), "n")
+
+
+def finished_sessions(ratings: DataFrame, gap: int, lateness: int) -> DataFrame:
+    """Each user's sittings, for output mode ``append``: one is emitted once, when the watermark
+    (latest rating time minus ``lateness`` seconds) is more than ``gap`` seconds past its end.
+
+    Ratings at most ``gap`` seconds apart share a sitting. Times are whole seconds, so half a
+    second more keeps a pause of exactly ``gap`` inside a sitting that is still open."""
+    timed = ratings.where(F.col("rated_at").isNotNull()).withColumn("_t", _event_time("rated_at"))
+    return (
+        timed.withWatermark("_t", f"{lateness} seconds")
+        .groupBy("user_id", F.session_window("_t", f"{1000 * gap + 500} milliseconds"))
+        .agg(F.min("rated_at").alias("session_start"), F.max("rated_at").alias("session_end"), F.count("*").alias("n"))
+        .select("user_id", "session_start", "session_end", "n")
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countwise.plans.behaviour import SESSION_GAP
 from countwise.session import scratch_path
 from countwise.sources.tables import stream_table
 from countwise.streaming import counters
@@ -71,13 +72,23 @@ def streaming_hourly_rating_counts(spark: SparkSession, source_dir: str, work_di
                 "window_start timestamp, n bigint")
 
 
-def streaming_late_windowed_counts(spark: SparkSession, source_dir: str, work_dir: str, lateness: str = "6 hours",
-                                   max_files_per_trigger: int | None = 1) -> DataFrame:
+def streaming_late_windowed_counts(spark: SparkSession, source_dir: str, work_dir: str,
+                                   lateness: str = "6 hours") -> DataFrame:
     """Finalised hourly counts under a lateness limit: hours the watermark has
-    closed, each emitted once; rows for closed hours are dropped."""
-    stream = stream_table(spark, source_dir, "ratings", max_files_per_trigger)
+    closed, each emitted once. Rows for hours that an earlier run closed are dropped; what
+    arrived since that run is read together, so none of it makes the rest late."""
+    stream = stream_table(spark, source_dir, "ratings")
     return _run(spark, counters.late_windowed_counts(stream, lateness), work_dir, ["window_start"],
-                "window_start timestamp, window_end timestamp, n bigint", output_mode="append")
+                "window_start timestamp, n bigint", output_mode="append")
+
+
+def streaming_rating_sessions(spark: SparkSession, source_dir: str, work_dir: str, gap: int = SESSION_GAP,
+                              lateness: int = SESSION_GAP) -> DataFrame:
+    """Each user's sittings that are over, reported once; those still open get no row. What
+    arrived since the last run is read together."""
+    stream = stream_table(spark, source_dir, "ratings")
+    return _run(spark, counters.finished_sessions(stream, gap, lateness), work_dir, ["user_id", "session_start"],
+                "user_id bigint, session_start bigint, session_end bigint, n bigint", output_mode="append")
 
 
 def _fresh(spark: SparkSession, label: str) -> str:

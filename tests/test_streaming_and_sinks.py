@@ -26,15 +26,6 @@ def _arrive(df, source_dir, name, parts, which):
         )
 
 
-def _stamp_new_files(folder, mtime, stamped):
-    """Give the files of the last append one arrival time: the stream reads files
-    in modification-time order, and one second may hold several writes."""
-    for name in os.listdir(folder):
-        if name.endswith(".parquet") and name not in stamped:
-            os.utime(os.path.join(folder, name), (mtime, mtime))
-            stamped.add(name)
-
-
 def _as_set(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is None, v if v is not None else 0) for v in t))
 
@@ -102,27 +93,42 @@ def test_streaming_hourly_counts_include_late_rows(spark, sf001, scratch):
     assert got == want
 
 
+HOUR, START = 3600, 1577836800  # made-up ratings below have times after 2020-01-01 UTC
+
+
+def _run_by_files(spark, job, scratch, files):
+    """The job's result after each arriving file of (line_no, user_id, movie_id, rating, rated_at)."""
+    source = os.path.join(scratch, "src")
+    schema = "line_no bigint, user_id bigint, movie_id bigint, rating int, rated_at bigint"
+    for rows in files:
+        spark.createDataFrame(rows, schema).repartition(2).write.mode("append").parquet(table_path(source, "ratings"))
+        yield job(spark, source, os.path.join(scratch, "work")).collect()
+
+
 def test_late_rows_are_dropped_after_the_limit(spark, scratch):
-    # Made-up ratings arriving in three files; times are hours after 2020-01-01 UTC.
-    base = 1577836800
     files = [
-        [(0, 1, 1, 5, base + 10 * 3600 + 5), (1, 1, 2, 4, base + 10 * 3600 + 50)],
-        [(2, 2, 1, 3, base + 20 * 3600)],
-        [(3, 2, 2, 3, base + 9 * 3600), (4, 3, 1, 2, base + 12 * 3600)],
-        [(5, 4, 1, 1, base + 11 * 3600)],
+        [(0, 1, 1, 5, START + 10 * HOUR + 5), (1, 1, 2, 4, START + 10 * HOUR + 50), (2, 1, 2, 4, START + HOUR)],
+        [(3, 2, 1, 3, START + 20 * HOUR), (4, 2, 1, 3, START + 5 * HOUR)],
+        [(5, 2, 2, 3, START + 9 * HOUR), (6, 3, 1, 2, START + 12 * HOUR), (7, 3, 1, 2, START + 14 * HOUR)],
+        [(8, 4, 1, 1, START + 30 * HOUR), (9, 4, 1, 1, None)],
     ]
-    source = os.path.join(scratch, "src")
-    schema = "line_no bigint, user_id bigint, movie_id bigint, rating int, rated_at bigint"
-    folder, stamped = table_path(source, "ratings"), set()
-    for i, rows in enumerate(files):
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
-        _stamp_new_files(folder, 1_700_000_000 + 10 * i, stamped)
-    got = jobs.streaming_late_windowed_counts(spark, source, os.path.join(scratch, "work"), "6 hours", 1).collect()
-    hours = {r["window_start"].hour: r["n"] for r in got}
-    # Hour 11 arrives after the watermark (20h - 6h) had closed it: dropped.
-    # Hour 20 is still open. Hours 9 and 12 arrived while the watermark in
-    # force for late rows was still that of the first file, so they count.
-    assert hours == {9: 1, 10: 2, 12: 1}
+    got = [{r["window_start"].hour: r["n"] for r in rows} for rows in _run_by_files(spark, jobs.streaming_late_windowed_counts, scratch, files)]
+    # The second file closes all hours before 14: what comes for 9 and 12 later is dropped.
+    assert got == [{1: 1}, {1: 1, 5: 1, 10: 2}, {1: 1, 5: 1, 10: 2}, {1: 1, 5: 1, 10: 2, 14: 1, 20: 1}]
+
+
+def test_sessions_are_reported_once_they_are_over(spark, scratch):
+    gap = 6 * HOUR
+    files = [
+        [(0, 1, 1, 5, START), (1, 1, 2, 4, START + gap), (2, 1, 2, 4, START + 2 * gap + 1)],
+        [(3, 2, 1, 3, START + 5 * gap), (4, 1, 1, 3, START + 2 * gap + 2)],
+        [(5, 1, 2, 3, START + gap), (6, 1, 2, 3, START + 4 * gap), (7, 2, 2, 3, None)],
+        [(8, 3, 1, 1, START + 9 * gap)],
+    ]
+    got = [sorted(tuple(r) for r in rows) for rows in _run_by_files(spark, jobs.streaming_rating_sessions, scratch, files)]
+    first = [(1, START, START + gap, 2), (1, START + 2 * gap + 1, START + 2 * gap + 2, 2)]
+    later = [(1, START + 4 * gap, START + 4 * gap, 1), (2, START + 5 * gap, START + 5 * gap, 1)]
+    assert got == [[], first, first, sorted(first + later)]
 
 
 def test_upsert_in_batches_and_reruns(spark, sf001, scratch):
