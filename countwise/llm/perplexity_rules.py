@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from countwise.llm import document_stats
 from countwise.llm import text_arrays as ta
 from countwise.operators.lookup import broadcast_if_small
-from countwise.session import checkpoint_root
+from countwise.session import checkpoint_root, scratch_path
 from countwise.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -184,7 +184,8 @@ def apply_quality_rules(
     inside the bands of the document's language; copies count once there. A null language is one
     of its own. Rows that share an id are judged each by its own text. Other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     packed = (
         docs.select(
             F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
@@ -193,7 +194,9 @@ def apply_quality_rules(
         .mapInArrow(_pack, _PACKED).checkpoint()
         .withColumn("block", F.monotonically_increasing_id())
     )
-    held = packed.mapInArrow(_held, "block long, lang string, code long, n long").checkpoint()
+    path = scratch_path(spark, "held-sequences")  # far smaller as Parquet than as a checkpoint
+    packed.mapInArrow(_held, "block long, lang string, code long, n long").write.parquet(path)
+    held = spark.read.parquet(path)
     counts = held.groupBy("lang", "code").agg((F.sum("n") - 1).alias("n")).checkpoint()
     model = kneser_ney(counts).select("lang", "code", (-F.log2("p")).cast("float").alias("bits"))
     needed = (
