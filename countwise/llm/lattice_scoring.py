@@ -98,6 +98,43 @@ def _look_up(
     return np.where(keys[at] == names, values[at], missing)
 
 
+LONG_WORD = 200  # bytes; longer words are scored one by one
+_STEPS = 1 << 14
+
+
+def _long_word(prefix: np.ndarray, start: int, end: int, pieces: Pieces) -> float:
+    """log10 of the summed probability of all segmentations of one word, whatever its length.
+
+    The pieces that end at each byte are looked up for thousands of bytes at once, so that the
+    recursion itself is one small product a byte. It works on probabilities that are scaled up
+    now and then, as those of a long word are too small for a float."""
+    reach = pieces.longest
+    recent, scale = np.zeros(reach), pieces.bare  # probabilities of the last places, newest first
+    recent[0] = 1.0
+    for low in range(start, end, _STEPS):
+        stop = np.arange(low, min(low + _STEPS, end)) + 1
+        chance = np.zeros((len(stop), reach))
+        for back in range(1, reach + 1):
+            at = np.maximum(stop - back, start)
+            p = _look_up(pieces.inner, ta.range_hash(prefix, at, stop), -np.inf)
+            chance[:, back - 1] = np.where(stop - back >= start, 10.0**p, 0.0)
+        chance[:, 0] += 10.0**pieces.byte
+        # A piece that opens the word takes the place of the bare start.
+        opens = np.flatnonzero(stop - start <= reach)
+        p = _look_up(pieces.opening, ta.range_hash(prefix, np.full(len(opens), start), stop[opens]), -np.inf)
+        chance[opens, (stop - start)[opens] - 1] += 10.0 ** (p - pieces.bare)
+        forward = np.concatenate([recent[::-1], np.zeros(len(stop))])
+        chance = chance[:, ::-1]
+        for i in range(len(stop)):
+            forward[i + reach] = forward[i : i + reach] @ chance[i]
+            if i % 8 == 7:
+                largest = forward[i + 1 : i + reach + 1].max()
+                forward[i + 1 : i + reach + 1] /= largest
+                scale += np.log10(largest)
+        recent = forward[-reach:][::-1].copy()
+    return float(np.log10(recent[0]) + scale)
+
+
 def word_likelihoods(
     prefix: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Pieces
 ) -> np.ndarray:
@@ -105,6 +142,12 @@ def word_likelihoods(
 
     `forward[i]` covers the first i bytes; the recursion runs over all words at once,
     longest first, so that those still open are always a leading part."""
+    long = end - start > LONG_WORD
+    if long.any():
+        out = np.empty(len(start))
+        out[long] = [_long_word(prefix, a, b, pieces) for a, b in zip(start[long], end[long], strict=True)]
+        out[~long] = word_likelihoods(prefix, start[~long], end[~long], pieces)
+        return out
     order = np.argsort(start - end, kind="stable")
     start, length = start[order], (end - start)[order]
     out = np.full(len(start), -np.inf)
