@@ -42,13 +42,14 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for the texts of a language in a slice."""
+    codec = pa.Codec("zstd", compression_level=9)  # texts are written twice and packed once
     for batch, data, bounds in ta.slices(batches, limit=SLICE_BYTES):
         lang = batch.column(batch.schema.get_field_index("lang")).dictionary_encode()
         code = lang.indices.to_numpy(zero_copy_only=False)
         size = np.diff(bounds)
         for c in np.unique(code):
             mine = code == c
-            texts = pa.compress(data[np.repeat(mine, size)].tobytes(), codec="zstd", asbytes=True)
+            texts = codec.compress(data[np.repeat(mine, size)].tobytes(), asbytes=True)
             ends = np.append(0, np.cumsum(size[mine]))
             docs = batch.column(0).filter(pa.array(mine))
             yield pa.RecordBatch.from_arrays(
