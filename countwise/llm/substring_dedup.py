@@ -1,12 +1,10 @@
 """Remove word sequences that already stood earlier in the collection.
 
-The repeats are found by recompression. Each text is rewritten in rounds: runs of
-one word become one symbol, then adjacent pairs become one symbol, as long as the
-symbols are short. A symbol's name is a fingerprint of what it stands for, and the
-choice of pairs depends on names alone, so equal passages get equal symbols inside,
-in whichever task or document they stand. Symbols that are shared reveal candidate
-repeats; Spark counts them over the whole collection and verifies the words around
-them (`repeats`).
+Each text is rewritten in rounds: runs of one word become one symbol, then adjacent pairs
+become one symbol, as long as the symbols are short. A symbol's name is a fingerprint of what
+it stands for, and the choice of pairs depends on names alone, so equal passages are cut at
+the same places, in whichever task or document they stand. Spark compares the words around
+these places over the whole collection, and so finds and verifies the repeats (`repeats`).
 """
 
 from __future__ import annotations

@@ -1,16 +1,13 @@
 """Remove every byte string of 400 bytes that stands more than once.
 
-The repeats are found by induced sorting of suffixes, as external suffix sorters do
-it, with Spark's spilling sort in place of their disk-backed queues. A text is
-reduced in levels: the suffixes that start where the text turns from falling to
-rising are kept, what lies between two of them becomes one symbol of the next level,
-and so on. After three levels one suffix in about thirty is left. Spark sorts these
-as tuples (name of the next bytes, name of all bytes up to a full window past the
-next kept suffix). Neighbours that share the first name have a long common prefix,
-those that share both have one of 400 bytes or more, and that settles the suffixes
-between them without sorting those. Where it does not, they are named and sorted one
-by one (`repeats`). Symbols are compared by fingerprint, not alphabetically: any order
-that all texts share brings equal prefixes together.
+Suffixes are thinned out first: those that start where the text turns from falling to rising
+are kept, what lies between two of them becomes one symbol of the next level, and so on.
+After three levels one suffix in about thirty is left. Each of these is named twice, by its
+next bytes and by all bytes up to a full window past the next kept suffix. Spark brings equal
+names together. Suffixes that share both names repeat, with all suffixes between them; where
+only the first is shared, those in between are named and compared one by one (`repeats`).
+Names are fingerprints, so there is no alphabetical order of suffixes and no length of common
+prefixes.
 """
 
 from __future__ import annotations
