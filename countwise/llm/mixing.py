@@ -1,14 +1,17 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Sources share a budget of words by weight, up to a largest number of copies of each
-source. A source that should appear 1.4 times gives every document one whole copy, and
-the other 0.4 is a sample: documents are ranked by their random odds divided by the odds
-of being included, and taken in that order until the source has its words. Inclusion
-differs from source to source, and the sample's size is fixed instead of random.
-
-The running totals behind the cut are kept for 16,384 slices of the ranking, so that only
-the slice with the cut is put in order, however large a source is. Everything is built-in
-DataFrame functions.
+source. Within a source, long documents are worth more than short ones, which are often
+fragments: a document's expected number of copies is proportional to its level, the binary
+digits of its word count, up to that same largest number. One that should appear 1.4 times
+gets one whole copy for certain, and the other 0.4 is its inclusion probability in a
+sample: documents are ranked by their random odds divided by their odds of being included,
+and taken in that order until the source has its words. So the sample's size is fixed, while
+probabilities differ from document to document.
+
+Running totals are kept for narrow slices of the ranking, none of which is expected to hold
+over one in 16,384 documents of a source. Only the slice with the cut is put in order, however
+large a source is. Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ MOST_COPIES = 2.0
 SEED = 17
 
 _WORD = r"[^\x20\x09-\x0D]++"
-_SLICES = 1 << 14
+_SLICES_PER_UNIT = 1 << 12  # of the logarithm of a rank
 
 
 def n_words(text: Column) -> Column:
@@ -68,6 +71,31 @@ def source_targets(
     return shares.select("name", "words", target.alias("target"))
 
 
+def expected_copies(spread: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+    """Expected copies of a document of each level: `targets` has the words that each source
+    (known, source) should give, `spread` its words by level.
+
+    Copies rise in proportion to the level; the highest levels stop at `most` and the others
+    make up for it."""
+    down = Window.partitionBy("known", "source").orderBy(F.col("level").desc())
+    above = down.rowsBetween(Window.unboundedPreceding, -1)
+    below = down.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    everything = down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # `unit` is what a level of 1 gets if all levels above this one have the most copies.
+    full = most * F.coalesce(F.sum("words").over(above), F.lit(0))
+    unit = F.try_divide(F.col("target") - full, F.sum(F.col("words") * F.col("level")).over(below))
+    copies = F.least(F.lit(most), F.coalesce(F.col("unit") * F.col("level"), F.lit(most)))
+    return (
+        spread.join(targets, ["known", "source"])
+        .withColumn("unit", unit)
+        .withColumn("unit", F.when(F.col("unit") * F.col("level") <= most, F.col("unit")))
+        .withColumn("unit", F.first("unit", ignorenulls=True).over(everything))
+        # Rounded, so that a whole number of copies leaves nothing to the sample.
+        .withColumn("expected", F.when(F.col("target") > 0, F.round(copies, 9)).otherwise(0.0))
+        .drop("unit")
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -82,66 +110,68 @@ def mix_sources(
     """How often each document goes into the mix.
 
     Returns a row per input row: the id, size (words), source_size, target (words, of
-    its source), copies and taken (copies times size); with `keep_rows` also row, a struct of all input
-    columns. Null is a source of its own. A null or blank text has size 0 and takes nothing from
-    the target. Equal rows share a random number and may both be taken. Runs with the same seed and rows agree.
+    its source), expected (copies), copies and taken (copies times size); with `keep_rows` also
+    row, a struct of all input columns. Null is a source of its own. A null or blank text has
+    size 0 and takes nothing from the target. Equal rows share a random number and may both be
+    taken. Runs with the same seed and rows agree.
     """
     checkpoint_root(docs.sparkSession)
     draw = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"), F.hash(text_col))
     whole_row = [F.struct("*").alias("row")] if keep_rows else []
+    # Join keys can't be null: a source is known by a flag and its name.
     sized = docs.select(
         *whole_row,
         F.col(id_col).alias("doc"),
-        F.col(source_col).cast("string").alias("source"),
+        F.col(source_col).isNotNull().alias("known"),
+        F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
         n_words(F.col(text_col)).alias("size"),
         ((F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52).alias("u"),
-    )
-    # Join keys can't be null: a source is known by a flag and its name.
-    sized = sized.withColumn("known", F.col("source").isNotNull()).withColumn(
-        "source", F.coalesce("source", F.lit(""))
-    )
-    spread = sized.groupBy(
-        "known", "source", F.floor(F.col("u") * _SLICES).cast("int").alias("slice")
-    ).agg(F.sum("size").alias("words")).checkpoint()
-    name = F.when(F.col("known"), F.col("source"))
+    ).withColumn("level", F.length(F.bin("size")))
+    # Texts are read once for all sums and once for the result.
+    numbers = sized.select("known", "source", "level", "size", "u").checkpoint()
+
+    spread = numbers.groupBy("known", "source", "level").agg(F.sum("size").alias("words")).checkpoint()
+    name = F.when(F.col("known"), F.col("source")).alias("name")
     totals = spread.groupBy("known", "source").agg(F.sum("words").alias("words"))
-    targets = (
-        source_targets(totals.select(name.alias("name"), "words"), weights, budget, most)
-        .withColumn("known", F.col("name").isNotNull())
-        .withColumn("source", F.coalesce("name", F.lit("")))
-        .withColumn("ratio", F.coalesce(F.try_divide("target", "words"), F.lit(0.0)))
-        .withColumn("whole", F.floor("ratio"))
-        .withColumn("part", F.col("ratio") - F.col("whole"))
-        .withColumn("wanted", F.col("part") * F.col("words"))
-        .select("known", "source", F.col("words").alias("source_size"), "target", "whole", "part", "wanted")
+    targets = source_targets(totals.select(name, "words"), weights, budget, most).select(
+        F.col("name").isNotNull().alias("known"), F.coalesce("name", F.lit("")).alias("source"),
+        F.col("words").alias("source_size"), "target",
+    )
+    levels = (
+        expected_copies(spread, targets, most)
+        .withColumn("whole", F.floor("expected"))
+        .withColumn("part", F.col("expected") - F.col("whole"))
+        .checkpoint()
     )
+    wanted = levels.groupBy("known", "source").agg(F.sum(F.col("part") * F.col("words")).alias("wanted"))
+
+    odds = (F.col("u") / (1 - F.col("u"))) / (F.col("part") / (1 - F.col("part")))
+    rank = F.when(F.col("part") > 0, odds)
+    slice_ = F.floor(F.log("rank") * _SLICES_PER_UNIT)
     # The slice in which a source reaches its words, and what it has before it.
     up_to = Window.partitionBy("known", "source").orderBy("slice")
     reached = (
-        spread.withColumn("sum", F.sum("words").over(up_to))
-        .join(targets.select("known", "source", "wanted"), ["known", "source"])
-        .where(F.col("sum") >= F.col("wanted"))
-        .groupBy("known", "source")
+        enrich(numbers, levels.select("known", "source", "level", "part"), ["known", "source", "level"])
+        .where("part > 0").withColumn("rank", rank)
+        .groupBy("known", "source", slice_.alias("slice")).agg(F.sum("size").alias("words"))
+        .withColumn("sum", F.sum("words").over(up_to))
+        .join(wanted, ["known", "source"])
+        # Sums of fractions may end a little above the words there are.
+        .where(F.col("sum") >= F.col("wanted") - 0.001)
+        .groupBy("known", "source", "wanted")
         .agg(F.min("slice").alias("cut"), F.min(F.col("sum") - F.col("words")).alias("before"))
     )
-    plan = targets.join(reached, ["known", "source"], "left")
-    rows = enrich(sized, plan, ["known", "source"])
-    odds = (F.col("u") / (1 - F.col("u"))) / (F.col("part") / (1 - F.col("part")))
-    rows = rows.withColumn("slice", F.floor(F.col("u") * _SLICES).cast("int")).withColumn(
-        "rank", F.when(F.col("part") > 0, odds)
-    )
-    at_cut = (F.col("slice") == F.col("cut")) & (F.col("part") > 0)
-    at_cut = F.coalesce(at_cut, F.lit(False))
+    plan = levels.drop("words").join(reached, ["known", "source"], "left")
+    rows = enrich(sized, plan, ["known", "source", "level"]).withColumn("rank", rank).withColumn("slice", slice_)
+    at_cut = F.coalesce(F.col("slice") == F.col("cut"), F.lit(False))
     # Within the slice, a document is taken if more than half of it fits.
     order = Window.partitionBy("known", "source").orderBy("rank", "doc", "size")
     fits = F.col("before") + F.sum("size").over(order) - F.col("size") / 2 <= F.col("wanted")
     cut = rows.where(at_cut).withColumn("extra", fits)
-    rest = rows.where(~at_cut).withColumn(
-        "extra", F.coalesce((F.col("part") > 0) & (F.col("slice") < F.col("cut")), F.lit(False))
-    )
+    rest = rows.where(~at_cut).withColumn("extra", F.coalesce(F.col("slice") < F.col("cut"), F.lit(False)))
     copies = F.col("whole") + F.col("extra").cast("long")
     return cut.unionByName(rest).select(
-        F.col("doc").alias(id_col), "size", "source_size", "target", copies.alias("copies"),
+        F.col("doc").alias(id_col), "size", "source_size", "target", "expected", copies.alias("copies"),
         (copies * F.col("size")).alias("taken"), *(["row"] if keep_rows else []),
     )
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+from pyspark.sql import functions as F
+
 from countwise.llm.decontamination import find_contaminated
 from countwise.llm.mixing import mix_sources
 from countwise.llm.near_duplicates import group_near_duplicates
@@ -138,3 +141,29 @@ def test_mix_reaches_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 60 for s in target)
     assert abs(sum(target.values()) - 1.5 * sum(r["size"] for r in mixed)) < 1
     assert mix_sources(docs.where("false")).count() == 0
+
+
+def test_mix_takes_documents_at_their_expected_rate(spark):
+    """Expected copies against a search by halving, and how often documents were taken."""
+    sizes = [3, 12, 100, 900]  # 2, 4, 7 and 10 binary digits
+    docs = spark.range(24000).selectExpr(
+        "id AS doc_id", f"repeat('w ', element_at(array({','.join(map(str, sizes))}), int(id % 4) + 1)) AS text",
+        "if(id % 3 = 0, 'a', 'b') AS source",
+    )
+    for most in (2.0, 3.0):
+        found = mix_sources(docs, weights=(1, 6), budget=1.2, most=most).groupBy("source_size", "size", "target").agg(
+            F.avg("copies").alias("rate"), F.min("expected").alias("low"), F.max("expected").alias("high"),
+            F.count("*").alias("n"), F.min("copies").alias("fewest"), F.max("copies").alias("largest"),
+        ).collect()
+        assert len(found) == 8
+        for r in found:
+            same = [x for x in found if x["source_size"] == r["source_size"]]
+            low, high = 0.0, most
+            for _ in range(60):
+                unit = (low + high) / 2
+                words = sum(x["n"] * x["size"] * min(most, unit * x["size"].bit_length()) for x in same)
+                low, high = (unit, high) if words < r["target"] else (low, unit)
+            expected = min(most, low * r["size"].bit_length())
+            assert abs(r["low"] - expected) < 1e-6 and r["low"] == r["high"]
+            assert abs(r["rate"] - expected) < 0.05
+            assert math.floor(expected + 1e-6) <= r["fewest"] <= r["largest"] <= math.ceil(expected - 1e-6)
