@@ -9,7 +9,7 @@ stay small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countwise.operators.lookup import (
@@ -143,6 +143,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.join(centre, "id", "left").select("id", F.coalesce(F.col("label"), F.col("id")).alias("label"))
 
 
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``core`` of each node ``id`` with edges: the largest k for which some group of nodes
+    contains it and links each of its members to at least k others in the group.
+
+    ``edges`` are distinct and stand in both directions. Every node starts from its number of
+    edges. In each round a node takes the largest h for which h of its neighbours have at
+    least h. Values only fall, so they are final once their sum stays. Neighbours are counted
+    by value where the edges lie, so a hub is never gathered whole.
+    """
+    edges = _cut(edges.select("src", "dst").repartitionByRange("dst", "src"))
+    cores = _cut(edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("core")))
+    n, total = cores.agg(F.count(F.lit(1)), F.sum("core")).first()
+    small = n <= DEFAULT_BROADCAST_ROWS and n * 16 <= DEFAULT_BROADCAST_BYTES
+    heavy = None if small else _heavy_sources(edges)
+    at_least = F.sum("n").over(Window.partitionBy("dst").orderBy(F.desc("core")))
+    while n:
+        known = _edges_from(edges, cores.select(F.col("id").alias("src"), "core"), heavy, small)
+        counts = known.groupBy("dst", "core").agg(F.count(F.lit(1)).alias("n"))
+        reached = counts.select(F.col("dst").alias("id"), F.least("core", at_least).alias("h"))
+        cores = _cut(reached.groupBy("id").agg(F.max("h").alias("core")))
+        before, total = total, cores.agg(F.sum("core")).first()[0]
+        if total == before:
+            break
+    return cores
+
+
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 5e-6
 ) -> DataFrame:

@@ -3,10 +3,10 @@ how far heroes reach. Two heroes are linked when either is in a list on a line o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.operators.graph import all_nodes, connected_components, undirected_edges
+from countwise.operators.graph import all_nodes, connected_components, core_numbers, undirected_edges
 from countwise.plans.heroes import hero_pair_coappearance
 from countwise.session import checkpoint_root
 from countwise.sources.tables import read_table
@@ -21,27 +21,9 @@ def _ids(hero_links: DataFrame) -> DataFrame:
 
 def hero_core_numbers(hero_links: DataFrame) -> DataFrame:
     """The largest k for which a group of heroes contains the hero and links each of its members
-    to at least k others in the group.
-
-    Every hero starts from its number of links. In each round a hero keeps the largest h for
-    which h of its neighbours have at least h, until nothing changes. Neighbours are
-    counted by value before they meet, so a hub is never gathered whole."""
-    checkpoint_root(hero_links.sparkSession)
-    edges = undirected_edges(hero_links).checkpoint()
-    cores = edges.groupBy("src").agg(F.count("*").alias("core")).checkpoint()
-    while True:
-        known = edges.join(cores.select(F.col("src").alias("dst"), F.col("core").alias("theirs")), "dst")
-        capped = known.join(cores, "src").select("src", "core", F.least("core", "theirs").alias("value"))
-        counts = capped.groupBy("src", "core", "value").agg(F.count("*").alias("n"))
-        at_least = F.sum("n").over(Window.partitionBy("src").orderBy(F.desc("value")))
-        lowered = (
-            counts.select("src", "core", F.least("value", at_least).alias("h"))
-            .groupBy("src").agg(F.max("h").alias("core"), F.max("core").alias("before")).checkpoint()
-        )
-        cores = lowered.select("src", "core")
-        if lowered.where("core < before").isEmpty():
-            break
-    return _ids(hero_links).join(cores.withColumnRenamed("src", "id"), "id", "left").select(
+    to at least k others in the group; 0 for a hero without links."""
+    cores = core_numbers(undirected_edges(hero_links))
+    return _ids(hero_links).join(cores, "id", "left").select(
         F.col("id").alias("hero_id"), F.coalesce("core", F.lit(0)).cast("int").alias("core")
     )
 

@@ -8,6 +8,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
+from countwise.operators import graph
 from countwise.operators.graph import connected_components
 from countwise.plans import heroes
 from countwise.sources.tables import read_table
@@ -160,3 +161,16 @@ def test_components_of_many_small_graphs(spark):
     got = connected_components(nodes, spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
     assert len(got) == len(want)
     assert {r["id"]: r["label"] for r in got} == want
+
+
+def test_core_numbers_with_and_without_broadcast(spark, monkeypatch):
+    """A ring of six with a full group of four hanging on it and a hub linked to all ten."""
+    pairs = {(i, i % 6 + 1) for i in range(1, 7)} | {(a, b) for a in range(7, 11) for b in range(a + 1, 11)}
+    pairs |= {(6, 7)} | {(i, 11) for i in range(1, 11)} | {(11, 12)}
+    edges = spark.createDataFrame([*pairs, *((b, a) for a, b in pairs)], "src long, dst long")
+    want = dict.fromkeys(range(1, 7), 3) | dict.fromkeys(range(7, 12), 4) | {12: 1}
+    assert {r["id"]: r["core"] for r in graph.core_numbers(edges).collect()} == want
+    monkeypatch.setattr(graph, "DEFAULT_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(graph, "DEFAULT_HOT_KEY_ROWS", 5)
+    assert {r["id"]: r["core"] for r in graph.core_numbers(edges).collect()} == want
+    assert graph.core_numbers(edges.limit(0)).isEmpty()
