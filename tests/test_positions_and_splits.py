@@ -148,3 +148,13 @@ def test_written_split_sets_cover_the_input(spark, sf001, scratch):
     assert test.count() + base.count() == n
     # Nulls are written as empty fields and read back as NULL.
     assert base.where("rating IS NULL").count() + test.where("rating IS NULL").count() == r.where("rating IS NULL").count()
+
+
+def test_capped_holdout_numbers_only_the_first_rows_of_each_key(spark, sf001):
+    r = read_table(spark, sf001, "ratings")
+    capped = holdout_split(r, "user_id", "line_no", 1, 10, 100)
+    # The rows themselves are only scanned: nothing but the test rows was shuffled.
+    assert "Exchange hashpartitioning" not in capped._jdf.queryExecution().toString()
+    assert "Scan ExistingRDD[line_no" not in capped._jdf.queryExecution().toString()
+    first = capped.where("split = 'test'").select("line_no").collect()
+    assert len(first) == 100
