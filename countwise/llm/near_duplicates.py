@@ -235,8 +235,8 @@ def group_near_duplicates(
     texts = classes.join(known, "class", "left_semi").select("doc", "part", "class")
     sets = (
         keyed.join(texts, ["doc", "part"])
+        .dropDuplicates(["doc", "part"])  # here, since sets are larger than texts
         .mapInArrow(_sets, "class long, shingles array<long>")
-        .dropDuplicates(["class"])
         .checkpoint()
     )
     links = _confirmed(tested, classes, sets).checkpoint()

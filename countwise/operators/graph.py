@@ -9,6 +9,8 @@ stay small.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from countwise.session import checkpoint_root
 # PageRank rounds between checkpoints, each with a test of convergence (other
 # loops checkpoint every round).
 ROUNDS_PER_CHECK = 5
+# Edges that a task takes before the rounds of connected_components use more tasks than cores.
+EDGES_PER_TASK = 250_000
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -108,29 +112,44 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``edges`` are ``(src, dst)`` pairs read as undirected; ``nodes`` are all ids
     (``id``), including those without edges.
+
+    No round adds edges, so their first number tells how many tasks are worth
+    their shuffle files and whether a row per node may be broadcast.
     """
     # Orient every edge from the larger id to the smaller one.
     e = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")
     ).distinct()
     e = _cut(e)
+    n, spark = e.count(), e.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n / EDGES_PER_TASK))
+    few = tasks < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    small = 2 * n <= DEFAULT_BROADCAST_ROWS and 2 * n * 16 <= DEFAULT_BROADCAST_BYTES
+
+    def packed(df: DataFrame) -> DataFrame:
+        return df.coalesce(tasks) if few else df
+
+    def with_lowest(edges: DataFrame, low: DataFrame) -> DataFrame:
+        return edges.join(F.broadcast(low), "a") if small else enrich(edges, low, "a", "inner")
+
+    e = packed(e)
     while True:
         # Large star: each node links its larger neighbours to the smallest id
         # of its closed neighbourhood.
         both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("m"))
-        low = low.select("a", F.least("a", "m").alias("m"))
-        e = enrich(both, low, "a", "inner").where(F.col("b") > F.col("a")).select(
+        low = packed(low.select("a", F.least("a", "m").alias("m")))
+        e = packed(with_lowest(both, low).where(F.col("b") > F.col("a")).select(
             F.col("b").alias("a"), F.col("m").alias("b")
-        ).distinct()
+        ).distinct())
         # Small star: each node links itself and its smaller neighbours to the
         # smallest of them.
-        low = e.groupBy("a").agg(F.min("b").alias("m"))
-        with_low = enrich(e, low, "a", "inner")
+        low = packed(e.groupBy("a").agg(F.min("b").alias("m")))
+        with_low = with_lowest(e, low)
         e = with_low.select(F.col("b").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b")).unionByName(
             low.select("a", F.col("m").alias("b"))
         ).distinct()
-        e = _cut(e)
+        e = _cut(packed(e))
         # Stars: no id is both a leaf (larger end) and a centre (smaller end), and
         # every leaf has one centre.
         ends = e.select(F.col("a").alias("x"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(

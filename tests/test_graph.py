@@ -174,3 +174,24 @@ def test_core_numbers_with_and_without_broadcast(spark, monkeypatch):
     monkeypatch.setattr(graph, "DEFAULT_HOT_KEY_ROWS", 5)
     assert {r["id"]: r["core"] for r in graph.core_numbers(edges).collect()} == want
     assert graph.core_numbers(edges.limit(0)).isEmpty()
+
+
+def test_small_graphs_take_few_tasks(spark):
+    # Every task leaves shuffle files, however few edges it has.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    edges = spark.range(4).selectExpr("id AS src", "id + 1 AS dst")
+    nodes = spark.range(6)
+    tracker = spark.sparkContext.statusTracker()
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.sparkContext.setJobGroup("components", "")
+    try:
+        got = {r["id"]: r["label"] for r in connected_components(nodes, edges).collect()}
+        stages = {s for j in tracker.getJobIdsForGroup("components") for s in tracker.getJobInfo(j).stageIds}
+        tasks = [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {k: 0 if k <= 4 else k for k in range(6)}
+    assert sum(n >= 64 for n in tasks) < len(tasks) / 4
