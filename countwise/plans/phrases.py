@@ -9,6 +9,7 @@ takes one aggregation with at most a phrase's words in a group, and no join betw
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ from countwise.sources.tables import read_table
 PHRASES = ("of the", "the of the", "don't")
 
 _BLOCK_LINES = 1 << 14
+_TASK_WORDS = 1_000_000  # words that one task sorts or puts together
 
 
 def word_positions(book_lines: DataFrame) -> DataFrame:
@@ -51,9 +53,12 @@ def word_positions(book_lines: DataFrame) -> DataFrame:
 
 
 def write_phrase_index(book_lines: DataFrame, path: str) -> None:
-    """Write the positions of all words to the new folder `path`, for `find_phrases`."""
+    """Write the positions of all words to the new folder `path`, for `find_phrases`. The number of
+    files grows with that of words, so no task has more to sort in a larger collection."""
     order = ["word", "doc_id", "position"]
-    word_positions(book_lines).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    words = book_lines.agg(F.sum(F.size(lower_words("line", keep_empty=False)))).first()[0] or 0
+    files = max(book_lines.sparkSession.sparkContext.defaultParallelism, math.ceil(words / _TASK_WORDS))
+    word_positions(book_lines).repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(path)
 
 
 def find_phrases(index: DataFrame, phrases: Sequence[str]) -> DataFrame:
@@ -67,14 +72,19 @@ def find_phrases(index: DataFrame, phrases: Sequence[str]) -> DataFrame:
     )
     # As literals, the words reach the scan and skip files that can't hold them.
     wanted = [r["word"] for r in words.select("word").distinct().collect()]
-    place = F.struct("line_no", "word_no")
+    places = index.where(F.col("word").isin(wanted)).join(F.broadcast(words), "word").select(
+        "phrase", "length", "doc_id", (F.col("position") - F.col("k")).alias("start"), "k", "line_no", "word_no"
+    )
+    # Hardly any places agree, so a task keeps most of its rows: their number is bounded.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(places.count() / _TASK_WORDS))
+    opening = F.col("k") == 0
     return (
-        index.where(F.col("word").isin(wanted))
-        .join(F.broadcast(words), "word")
-        .groupBy("phrase", "length", "doc_id", (F.col("position") - F.col("k")).alias("start"))
-        .agg(F.count(F.lit(1)).alias("found"), F.max(F.when(F.col("k") == 0, place)).alias("first"))
+        places.repartition(tasks, "doc_id", "start")
+        .groupBy("phrase", "length", "doc_id", "start")
+        .agg(F.count(F.lit(1)).alias("found"), F.max(F.when(opening, F.col("line_no"))).alias("line_no"),
+             F.max(F.when(opening, F.col("word_no"))).alias("word_no"))
         .where("found = length")
-        .select("phrase", "doc_id", "first.line_no", "first.word_no")
+        .select("phrase", "doc_id", "line_no", "word_no")
     )
 
 

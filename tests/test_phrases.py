@@ -44,3 +44,13 @@ def test_phrases_run_over_lines_and_blocks_but_not_documents(spark, scratch):
     found = Counter(map(tuple, phrases.find_phrases(spark.read.parquet(path), asked).collect()))
     assert found == _plain(rows, set(asked))
     assert found["a a a a b", 1, 1, 1] == 1 and found["a a", 1, 1, 3] == 1
+
+
+def test_files_and_tasks_grow_with_the_words(spark, sf001, scratch, monkeypatch):
+    lines = read_table(spark, sf001, "book_lines")
+    want = Counter(tuple(r) for r in phrases.find_phrases(phrases.word_positions(lines), phrases.PHRASES).collect())
+    monkeypatch.setattr(phrases, "_TASK_WORDS", 1000)
+    phrases.write_phrase_index(lines, f"{scratch}/index")
+    index = spark.read.parquet(f"{scratch}/index")
+    assert len(index.inputFiles()) >= 0.8 * index.count() / 1000
+    assert Counter(tuple(r) for r in phrases.find_phrases(index, phrases.PHRASES).collect()) == want
