@@ -8,6 +8,8 @@ state the same results in DuckDB SQL over the same tables and back the tests.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from countwise.operators.positions import global_position, prior_running_max, ro
 from countwise.sources.tables import read_table
 
 RATING_COLUMNS = ["line_no", "user_id", "movie_id", "rating", "rated_at"]
+# Rows whose distinct values one task keeps in memory.
+ROWS_PER_TASK = 1_000_000
 
 
 # --- counts and popularity -------------------------------------------------
@@ -339,9 +343,13 @@ FROM ratings GROUP BY user_id, movie_id HAVING count(*) >= 2
 
 def dedupe_repeated_ratings(ratings: DataFrame) -> DataFrame:
     """First occurrence (smallest line_no) of each group of rows equal in user,
-    movie, rating and time, NULL equal to NULL; re-ratings are kept."""
+    movie, rating and time, NULL equal to NULL; re-ratings are kept.
+
+    Few rows repeat, so a task remembers nearly all of its rows. They are dealt out first,
+    to as many tasks as keep that number bounded."""
     keys = ["user_id", "movie_id", "rating", "rated_at"]
-    return ratings.groupBy(*keys).agg(F.min("line_no").alias("line_no")).select(*RATING_COLUMNS)
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(ratings.count() / ROWS_PER_TASK))
+    return ratings.repartition(tasks, *keys).groupBy(*keys).agg(F.min("line_no").alias("line_no")).select(*RATING_COLUMNS)
 
 
 DEDUPE_REPEATED_RATINGS_SQL = """

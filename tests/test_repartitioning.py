@@ -64,3 +64,9 @@ def test_enrich_with_heavy_keys_split_out(spark, sf001):
     split = enrich(r, titles, "movie_id", max_broadcast_rows=10, hot_key_rows=500)
     assert _rows(plain) == _rows(split)
     assert split.count() == r.count()
+
+
+def test_repeats_are_dropped_in_tasks_of_bounded_size(spark, sf001, monkeypatch):
+    r = read_table(spark, sf001, "ratings")
+    monkeypatch.setattr(ratings, "ROWS_PER_TASK", 1000, raising=False)
+    assert ratings.dedupe_repeated_ratings(r).rdd.getNumPartitions() >= r.count() / 1000
