@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.operators.graph import all_nodes, connected_components, core_numbers, undirected_edges
+from countwise.operators.reach import reached_nodes
 from countwise.plans.heroes import hero_pair_coappearance
 from countwise.session import checkpoint_root
 from countwise.sources.tables import read_table
 
 REACH = 3
-SKETCH_SIZE = 11  # 2048 registers, for a standard error of 2.3 %
 
 
 def _ids(hero_links: DataFrame) -> DataFrame:
@@ -56,25 +56,10 @@ def hero_backbone(hero_links: DataFrame) -> DataFrame:
 def hero_reach(hero_links: DataFrame, distance: int = REACH) -> DataFrame:
     """About how many heroes a hero reaches over at most 1, 2, ... links, itself included.
 
-    Each hero carries a sketch of whom it reaches, and each round merges the sketches of its
-    neighbours into its own. A sketch has at most 2 KB however many heroes it stands for."""
-    checkpoint_root(hero_links.sparkSession)
-    edges = undirected_edges(hero_links)
-    own = _ids(hero_links).select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    near = edges.unionByName(own).checkpoint()
-    sketches = near.groupBy("src").agg(F.hll_sketch_agg("dst", SKETCH_SIZE).alias("sketch")).checkpoint()
-    estimate = F.hll_sketch_estimate("sketch").cast("double")
-    reached = sketches.select("src", F.lit(1).alias("distance"), estimate.alias("est_heroes"))
-    found = reached
-    for step in range(2, distance + 1):
-        theirs = sketches.select(F.col("src").alias("dst"), "sketch")
-        sketches = near.join(theirs, "dst").groupBy("src").agg(F.hll_union_agg("sketch").alias("sketch")).checkpoint()
-        before = reached.select("src", F.col("est_heroes").alias("before"))
-        reached = sketches.join(before, "src").select(
-            "src", F.lit(step).alias("distance"), F.greatest(estimate, "before").alias("est_heroes")
-        ).checkpoint()
-        found = found.unionByName(reached)
-    return found.withColumnRenamed("src", "hero_id")
+    Each hero carries a small sketch of whom it reaches, and each round merges the sketches of its
+    neighbours into its own (`reached_nodes`)."""
+    found = reached_nodes(_ids(hero_links), undirected_edges(hero_links), distance)
+    return found.select(F.col("id").alias("hero_id"), "distance", F.col("reached").alias("est_heroes"))
 
 
 def hero_core_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
