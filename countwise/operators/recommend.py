@@ -80,8 +80,10 @@ def _best_of_tile(users: np.ndarray, seen: np.ndarray, items: _Pieces, k: int) -
             row, item = row[new], item[new]
         if not len(row):
             continue
-        # Summed anew in one order, so that equal factors have equal scores.
-        score = np.einsum("ij,ij->i", users[row], items.factors[item], dtype=np.float64).astype(np.float32)
+        # Summed anew in one order, so that equal factors have equal scores, as Spark's model gives them.
+        score = np.zeros(len(row), np.float32)
+        for x, y in zip(users[row].T, items.factors[item].T):
+            score = x * y + score
         touched = np.unique(row)
         row = np.append(row, np.repeat(touched, k))
         item = np.append(items.ids[item], found[touched])

@@ -26,13 +26,12 @@ def test_top_unseen_matches_all_pairs(spark, monkeypatch, slice_size):
               for f in (users, items)]
     known = spark.createDataFrame(sorted(seen), "user int, item int")
     got = {(r["user"], r["rank"]): (r["item"], r["score"]) for r in recommend.top_unseen(*tables, known, 10).collect()}
-    scores = np.einsum("ik,jk->ij", users.astype(float), items.astype(float)).astype(np.float32)
+    scores = sum(np.multiply.outer(x, y) for x, y in zip(users.T, items.T))
     want = {}
     for u, row in enumerate(scores):
         left = sorted((-s, i) for i, s in enumerate(row.tolist()) if (u, i) not in seen)[:10]
         want |= {(u, rank): (i, -s) for rank, (s, i) in enumerate(left, 1)}
-    assert {x: i for x, (i, _) in got.items()} == {x: i for x, (i, _) in want.items()}
-    assert all(abs(got[x][1] - s) < 1e-5 for x, (_, s) in want.items())
+    assert got == want
 
 
 def test_more_items_leave_a_smaller_share_to_score():
