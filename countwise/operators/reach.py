@@ -21,7 +21,7 @@ from countwise.session import checkpoint_root
 REGISTERS = 2048  # for a standard error of 2.3 %
 NODES_PER_BLOCK = 65_536  # a task keeps their sketches in memory, 128 MB
 ROWS = 1024  # sketches that are changed or returned at once
-FEW = 64  # up to so many registers in use, the nodes behind them are counted
+FEW = 192  # up to so many registers in use, the nodes behind them are counted
 
 
 def _packed(sketches: np.ndarray) -> pa.Array:

@@ -37,3 +37,9 @@ def test_sets_of_few_nodes_are_exact(spark):
         first = (i - 1) // 7 * 7 + 1
         for d in (1, 2, 3):
             assert got[i, d] == min(i + d, first + 6) - max(i - d, first) + 1
+
+
+def test_neighbourhoods_of_up_to_192_nodes_are_exact(spark):
+    n = 150
+    edges = spark.range(n).selectExpr("id AS src").crossJoin(spark.range(n).selectExpr("id AS dst")).where("src <> dst")
+    assert {r["reached"] for r in reach.reached_nodes(spark.range(n), edges, 2).collect()} == {float(n)}
