rating_history_features: shuffle the ratings once for movies and once for users

Symptom: The query shuffled about ten times what it read.
Evidence: On 5.5 million ratings (0.06 GB) 669 MB were shuffled. Sums by movie and day, and by user and day, were nearly as long as the ratings and were shuffled twice each, beside the ratings themselves.
Fix: One window over all ratings of a movie or user finds their history. Only those with more than 10,000 ratings are still summed up by day, so no task gets all of them. Sums are passed on as whole numbers and divided at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1164 -> 745 s, shuffle 6.95 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.46 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 403 -> 304 MB; at 6 GB of input CPU 5505 -> 3558 s, shuffle 42.50 -> 20.84 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 8.76 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 671 -> 268 MB; with hot keys, at 1 GB of input CPU 1117 -> 769 s, shuffle 6.26 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.41 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 303 MB.

@@ -2,49 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countwise.functions.dates import SECONDS_PER_DAY
 from countwise.functions.numbers import is_valid_rating
+from countwise.operators.lookup import MAX_HOT_KEYS
+from countwise.session import checkpoint_root
 from countwise.sources.tables import read_table
 
 
-def _with_record(rated: DataFrame, key: str, name: str) -> DataFrame:
-    """Add ``<name>_n`` and ``<name>_mean``: valid ratings of the same ``key`` at earlier times.
+# A movie or user with more ratings than this is summed up by day first, so that no task has
+# to walk through all of them.
+MAX_RATINGS_AT_ONCE = 10_000
+
+
+def _day(time: str) -> Column:
+    return F.floor(F.col(time) / SECONDS_PER_DAY)
+
 
-    Earlier days come from a running sum over the key's days, of which there are never
-    many, and the rest from a window inside one day. So no task has to walk through all ratings
-    of a popular movie."""
-    valid, score = F.col("_valid"), F.col("_score")
-    days = rated.groupBy(key, "_day").agg(F.sum(valid).alias("_day_n"), F.sum(score).alias("_day_score"))
-    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    before = days.select(
-        key, "_day", F.sum("_day_n").over(earlier_days).alias("_n"), F.sum("_day_score").over(earlier_days).alias("_total")
+def _busy_days(rated: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame]:
+    """The busy values ``_id`` of each column ``_key`` in ``keys``, and for each of their days
+    the number and sum of valid ratings on earlier days. Both are short and written once."""
+    checkpoint_root(rated.sparkSession)
+    each = rated.select(*keys, _day("rated_at").alias("_day"), "_score").unpivot(["_day", "_score"], list(keys), "_key", "_id")
+    sizes = each.groupBy("_key", "_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > limit)
+    busy = sizes.orderBy(F.desc("_rows"), "_key", "_id").limit(MAX_HOT_KEYS).select("_key", "_id").checkpoint()
+    days = each.join(F.broadcast(busy), ["_key", "_id"], "left_semi").groupBy("_key", "_id", "_day").agg(
+        F.count("_score").alias("_n"), F.sum("_score").alias("_total")
     )
-    same_day = Window.partitionBy(key, "_day").orderBy("rated_at").rangeBetween(Window.unboundedPreceding, -1)
-    today = rated.withColumns({"_today_n": F.sum(valid).over(same_day), "_today": F.sum(score).over(same_day)})
+    earlier = Window.partitionBy("_key", "_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.withColumns({"_n": F.sum("_n").over(earlier), "_total": F.sum("_total").over(earlier)})
+    return busy, before.checkpoint()
+
+
+def _with_record(rated: DataFrame, key: str, name: str, busy: DataFrame, before: DataFrame) -> DataFrame:
+    """Add ``<name>_n`` and ``<name>_total``: number and sum of valid ratings of the same ``key``
+    at earlier times.
+
+    One window finds them, over all ratings of a key or, for a busy key, over those of a day;
+    what came before that day is looked up. Ratings without a key only see their own day."""
+    mine = F.col("_key") == key
+    marks = busy.where(mine).select(F.col("_id").alias(key), F.lit(True).alias("_busy"))
+    by_day = F.col("_busy") | F.col(key).isNull()
+    parts = rated.join(F.broadcast(marks), key, "left").withColumn("_part", F.when(by_day, _day("rated_at")))
+    so_far = Window.partitionBy(key, "_part").orderBy("rated_at").rangeBetween(Window.unboundedPreceding, -1)
+    known = parts.withColumns({"_own_n": F.count("_score").over(so_far), "_own": F.sum("_score").over(so_far)})
+    starts = before.where(mine).select(F.col("_id").alias(key), F.col("_day").alias("_part"), "_n", "_total")
     zero = F.lit(0)
-    n = F.coalesce("_n", zero) + F.coalesce("_today_n", zero)
-    total = F.coalesce("_total", zero) + F.coalesce("_today", zero)
-    return today.join(before, [key, "_day"], "left").select(
-        *rated.columns, n.alias(f"{name}_n"), F.try_divide(total, n).alias(f"{name}_mean")
+    return known.join(starts, [key, "_part"], "left").select(
+        *rated.columns,
+        (F.col("_own_n") + F.coalesce("_n", zero)).alias(f"{name}_n"),
+        (F.coalesce("_own", zero) + F.coalesce("_total", zero)).alias(f"{name}_total"),
     )
 
 
-def rating_history_features(ratings: DataFrame) -> DataFrame:
+def rating_history_features(ratings: DataFrame, max_at_once: int = MAX_RATINGS_AT_ONCE) -> DataFrame:
     """Every timed rating with the number and mean of valid ratings that its movie and its user
     had at strictly earlier times; a mean of none is null. File order plays no part."""
-    valid = is_valid_rating("rating")
     columns = ["line_no", "user_id", "movie_id", "rating", "rated_at"]
-    rated = ratings.where(F.col("rated_at").isNotNull()).select(
-        *columns,
-        F.floor(F.col("rated_at") / SECONDS_PER_DAY).alias("_day"),
-        F.when(valid, 1).otherwise(0).alias("_valid"),
-        F.when(valid, F.col("rating")).otherwise(0).alias("_score"),
-    )
-    known = _with_record(_with_record(rated, "movie_id", "movie"), "user_id", "user")
-    return known.select(*columns, "movie_n", "movie_mean", "user_n", "user_mean")
+    score = F.when(is_valid_rating("rating"), F.col("rating"))
+    rated = ratings.where(F.col("rated_at").isNotNull()).select(*columns, score.alias("_score"))
+    busy, before = _busy_days(rated, ["movie_id", "user_id"], max_at_once)
+    known = _with_record(rated, "movie_id", "movie", busy, before)
+    known = _with_record(known, "user_id", "user", busy, before)
+    means = {name: F.try_divide(f"{name}_total", f"{name}_n").alias(f"{name}_mean") for name in ("movie", "user")}
+    return known.select(*columns, "movie_n", means["movie"], "user_n", means["user"])
 
 
 RATING_HISTORY_SQL = """

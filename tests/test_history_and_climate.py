@@ -29,6 +29,34 @@ def test_equal_times_do_not_see_each_other(spark):
     assert got == {1: (0, None, 1, 5), 2: (0, None, 1, 5), 3: (2, 3, 0, None), 4: (2, 3, 3, 11 / 3), 5: (0, None, 0, None)}
 
 
+def test_ratings_are_shuffled_once_for_movies_and_once_for_users(spark, sf001):
+    features = history.rating_history_features_job(spark, sf001)
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    # Besides the ratings themselves, only the short tables of busy movies and users move.
+    assert plan.count("Exchange hashpartitioning") <= 4
+
+
+@pytest.mark.parametrize("limit", [0, 4, 1000])
+def test_busy_movies_and_odd_rows_keep_their_history(spark, limit):
+    rows = [(i, i % 3, 7 if i % 4 else 8, i % 7, 30000 * (i * 5 % 11)) for i in range(60)]
+    # Ratings that come twice, and some without a user, movie, rating or time.
+    rows += rows[:9] + [(70 + i, None, 7, 4, 50000 * i) for i in range(6)]
+    rows += [(80 + i, 1, None, None if i == 2 else 3, 50000 * i) for i in range(6)] + [(90, 1, 7, 5, None)]
+    schema = "line_no long, user_id long, movie_id long, rating int, rated_at long"
+
+    def record(row, key):
+        # Without a user or movie only ratings of the same day count.
+        past = [r[3] for r in rows if r[key] == row[key] and r[4] is not None and r[4] < row[4]
+                and (row[key] is not None or r[4] // 86400 == row[4] // 86400)]
+        valid = [v for v in past if v is not None and 1 <= v <= 5]
+        return len(valid), sum(valid) / len(valid) if valid else None
+
+    want = [(*r, *record(r, 2), *record(r, 1)) for r in rows if r[4] is not None]
+    got = history.rating_history_features(spark.createDataFrame(rows, schema), limit)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+    assert history.rating_history_features(spark.createDataFrame([], schema), limit).collect() == []
+
+
 def test_a_difference_of_ten_degrees_is_usual(spark):
     rows = [("s", f"180001{k:02d}", "TMAX", v) for k, v in enumerate([1, -1, 1, -1, 0, 100, 117], 1)]
     rows += [("s", "18000301", "TMAX", 900), ("s", "18000230", "TMAX", 1), ("s", "18000107", "TMAX", None)]
