user_rating_sessions: shuffle each user's ratings once

Symptom: The query shuffled more than eight times what it read.
Evidence: On 5.5 million ratings (0.06 GB) 550 MB were shuffled. Six-hour slots were about as many as the ratings, were shuffled twice and then joined to them, and the joined rows were shuffled twice more to count movies.
Fix: One task now puts a user's ratings in order and counts the sittings. Only users with more than 10,000 ratings still go by slots. Finding such keys is now a helper, busy_keys, that rating_history_features uses too.
Effect: at 1 GB of input CPU 864 -> 492 s, shuffle 5.87 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.19 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 738 -> 638 MB; at 6 GB of input CPU 4009 -> 1271 s, shuffle 35.97 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 7.16 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 570 -> 705 MB; with hot keys, at 1 GB of input CPU 798 -> 436 s, shuffle 5.03 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.15 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 738 -> 570 MB.

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from countwise.session import checkpoint_root
+
 # Largest dimension that is shipped whole to every executor, in rows and in
 # estimated bytes (rows times the schema's default field sizes). Above either,
 # the join shuffles both sides and adaptive execution splits skewed partitions.
@@ -84,6 +86,19 @@ DEFAULT_HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000  # the largest of them, when there are more
 
 
+# A key with more rows than this is kept apart where one task would otherwise take all rows of
+# a key, to sort them or to run a window over them.
+BUSY_KEY_ROWS = 10_000
+
+
+def busy_keys(df: DataFrame, keys: str | Sequence[str], max_rows: int = BUSY_KEY_ROWS) -> DataFrame:
+    """The ``keys`` with more than ``max_rows`` rows, the ``MAX_HOT_KEYS`` largest of them when
+    there are more: always short enough for a broadcast. Written once."""
+    checkpoint_root(df.sparkSession)
+    sizes = df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > max_rows)
+    return sizes.orderBy(F.desc("_rows"), *_cols(keys)).limit(MAX_HOT_KEYS).select(*_cols(keys)).checkpoint()
+
+
 def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
     cond = None
     for k in keys:

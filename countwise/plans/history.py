@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 
 from countwise.functions.dates import SECONDS_PER_DAY
 from countwise.functions.numbers import is_valid_rating
-from countwise.operators.lookup import MAX_HOT_KEYS
-from countwise.session import checkpoint_root
+from countwise.operators.lookup import BUSY_KEY_ROWS, busy_keys
 from countwise.sources.tables import read_table
 
 
-# A movie or user with more ratings than this is summed up by day first, so that no task has
-# to walk through all of them.
-MAX_RATINGS_AT_ONCE = 10_000
-
-
 def _day(time: str) -> Column:
     return F.floor(F.col(time) / SECONDS_PER_DAY)
 
@@ -26,10 +20,8 @@ def _day(time: str) -> Column:
 def _busy_days(rated: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame]:
     """The busy values ``_id`` of each column ``_key`` in ``keys``, and for each of their days
     the number and sum of valid ratings on earlier days. Both are short and written once."""
-    checkpoint_root(rated.sparkSession)
     each = rated.select(*keys, _day("rated_at").alias("_day"), "_score").unpivot(["_day", "_score"], list(keys), "_key", "_id")
-    sizes = each.groupBy("_key", "_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > limit)
-    busy = sizes.orderBy(F.desc("_rows"), "_key", "_id").limit(MAX_HOT_KEYS).select("_key", "_id").checkpoint()
+    busy = busy_keys(each, ["_key", "_id"], limit)
     days = each.join(F.broadcast(busy), ["_key", "_id"], "left_semi").groupBy("_key", "_id", "_day").agg(
         F.count("_score").alias("_n"), F.sum("_score").alias("_total")
     )
@@ -59,9 +51,12 @@ def _with_record(rated: DataFrame, key: str, name: str, busy: DataFrame, before:
     )
 
 
-def rating_history_features(ratings: DataFrame, max_at_once: int = MAX_RATINGS_AT_ONCE) -> DataFrame:
+def rating_history_features(ratings: DataFrame, max_at_once: int = BUSY_KEY_ROWS) -> DataFrame:
     """Every timed rating with the number and mean of valid ratings that its movie and its user
-    had at strictly earlier times; a mean of none is null. File order plays no part."""
+    had at strictly earlier times; a mean of none is null. File order plays no part.
+
+    A movie or user with more than ``max_at_once`` ratings is summed up by day first, so that
+    no task has to walk through all of them."""
     columns = ["line_no", "user_id", "movie_id", "rating", "rated_at"]
     score = F.when(is_valid_rating("rating"), F.col("rating"))
     rated = ratings.where(F.col("rated_at").isNotNull()).select(*columns, score.alias("_score"))
